@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sweetledger.errors import MissingColumnError
 from sweetledger.functions.money import present
 from sweetledger.operators.ordering import first_rows, with_position
 
@@ -89,6 +90,34 @@ def default_category_view(
     )
 
 
+#: Headers that name a price column, compared ignoring case.
+PRICE_HEADERS = ("preco", "preço")
+
+
+def price_column(df: DataFrame) -> str | None:
+    """The first column headed 'preco' or 'preço' in any case, or None."""
+    for name in df.columns:
+        if name.lower() in PRICE_HEADERS:
+            return name
+    return None
+
+
+def mean_price(df: DataFrame, price: str | None = None) -> DataFrame:
+    """Unweighted mean of the price column (found by header when not given).
+
+    Missing and NaN prices are skipped. A text column raises ``TypeError``, as a column
+    holding a blank or a word cannot be averaged. Column: mean_price.
+    """
+    from pyspark.sql.types import NumericType
+
+    name = price or price_column(df)
+    if name is None:
+        raise MissingColumnError("table is missing required column 'preco'")
+    if not isinstance(df.schema[name].dataType, NumericType):
+        raise TypeError(f"column '{name}' is not numeric")
+    return df.agg(F.avg(present(F.col(f"`{name}`"))).alias("mean_price"))
+
+
 def _stats(df: DataFrame, count_name: str, distinct_col: str, distinct_name: str, price: str) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias(count_name),

@@ -54,6 +54,40 @@ def _figures(value: str = "value") -> list[Column]:
     ]
 
 
+def first_numeric_column(df: DataFrame, exclude: tuple[str, ...] = ("_row",)) -> str | None:
+    """The first numeric column (booleans are not numbers), skipping ``exclude``."""
+    from pyspark.sql.types import NumericType
+
+    for f in df.schema.fields:
+        if f.name not in exclude and isinstance(f.dataType, NumericType):
+            return f.name
+    return None
+
+
+def sales_value_column(df: DataFrame, value_col: str | None = None) -> str | None:
+    """``value_col`` when given, else the sheet's rule: the first numeric column."""
+    return value_col or first_numeric_column(df)
+
+
+def sales_total(df: DataFrame, value_col: str | None = None) -> DataFrame:
+    """Sum of the value column skipping missing cells (0 when none, or no numeric column).
+
+    Column: total (a double, as the page shows it).
+    """
+    name = sales_value_column(df, value_col)
+    if name is None:
+        return df.agg(F.lit(0.0).alias("total"))
+    return df.agg(F.coalesce(F.sum(present(F.col(f"`{name}`")).cast("double")), F.lit(0.0)).alias("total"))
+
+
+def sales_mean(df: DataFrame, value_col: str | None = None) -> DataFrame:
+    """Mean of the value column skipping missing cells (null when none). Column: mean."""
+    name = sales_value_column(df, value_col)
+    if name is None:
+        return df.agg(F.lit(None).cast("double").alias("mean"))
+    return df.agg(F.avg(present(F.col(f"`{name}`")).cast("double")).alias("mean"))
+
+
 def sales_stats(sales: DataFrame, value: str = "value") -> DataFrame:
     """sales, total_value, mean_value over the whole log; no row for an empty log."""
     return (

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from sweetledger.sources.csv_files import read_csv_typed, write_csv
+from sweetledger.sources.csv_files import import_csv, write_csv
 from sweetledger.sources.workbook import POSITION, WORKBOOK_TABLES, Workbook, output_dir
 
 #: Declared schema of the sales log, in table order.
@@ -101,16 +101,11 @@ def workbook_catalog(spark: SparkSession, workbook_dir: str, tables=WORKBOOK_TAB
     return out
 
 
-def read_sales_export(
-    spark: SparkSession, csv_dir: str, table_dir: str | None = None, quarantine_dir: str | None = None
-) -> DataFrame:
+def read_sales_export(spark: SparkSession, csv_dir: str, table_dir: str | None = None) -> DataFrame:
     """Read a sales-log CSV export with the declared schema into a stored table.
 
-    Lines that do not fit the schema go to a quarantine table (their raw text). Returns
-    the stored typed rows.
+    One pass parses the files and stores typed rows and quarantined lines side by side
+    (see ``import_csv``). Returns the stored typed rows.
     """
-    rows, rejects = read_csv_typed(spark, csv_dir, SALES_LOG_SCHEMA)
-    table_path = table_dir or output_dir(spark, "sales_log")
-    rows.write.mode("errorifexists").parquet(table_path)
-    rejects.write.mode("errorifexists").parquet(quarantine_dir or output_dir(spark, "sales_log_rejects"))
-    return spark.read.parquet(table_path)
+    rows, _ = import_csv(spark, csv_dir, SALES_LOG_SCHEMA, table_dir or output_dir(spark, "sales_log"))
+    return rows

@@ -1,6 +1,6 @@
 """Reading workbook tables and writing results."""
 
-from sweetledger.sources.csv_files import read_csv_typed, write_csv
+from sweetledger.sources.csv_files import import_csv, read_csv_typed, write_csv
 from sweetledger.sources.workbook import (
     POSITION,
     WORKBOOK_TABLES,
@@ -13,6 +13,7 @@ __all__ = [
     "POSITION",
     "WORKBOOK_TABLES",
     "Workbook",
+    "import_csv",
     "output_dir",
     "read_csv_typed",
     "scratch_dir",

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -44,19 +44,18 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str | Column] = ()) -
     return path
 
 
-def read_csv_typed(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files written by ``write_csv`` with a declared schema.
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Parse CSV files written by ``write_csv`` with a declared schema.
 
-    Returns ``(rows, rejects)``. ``rows`` holds the lines that fit the schema, typed;
-    ``rejects`` holds the lines that do not, with their raw text in ``_corrupt_record``.
-    Text fields read '' as null, since the file cannot tell them apart. ``multi_line``
-    keeps quoted line breaks inside one record; it reads each file in one task, which is
-    why exports are written as many part files.
+    Returns the schema's columns plus ``_corrupt_record``: null for lines that fit the
+    schema, the raw line for lines that do not. Text fields read '' as null, since the file
+    cannot tell them apart. ``multi_line`` keeps quoted line breaks inside one record; it
+    reads each file in one task, which is why exports are written as many part files.
+    Spark cannot evaluate a query that reads only ``_corrupt_record``, so save the parsed
+    rows (``import_csv``) before counting rejects.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType())])
-    parsed = (
+    return (
         spark.read.schema(with_corrupt)
         .options(
             header="true",
@@ -73,7 +72,27 @@ def read_csv_typed(
         )
         .csv(path)
     )
-    rows = parsed.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-    # Spark refuses a scan that reads only the corrupt-record column, so keep them all.
-    rejects = parsed.filter(F.col(CORRUPT_COLUMN).isNotNull())
+
+
+QUARANTINE_FLAG = "_quarantined"
+
+
+def import_csv(
+    spark: SparkSession, path: str, schema: StructType, table_dir: str, multi_line: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Parse CSV with a declared schema and store it in one pass.
+
+    The parsed lines are written once to ``table_dir``, partitioned by ``_quarantined``:
+    typed rows under ``false`` and lines that do not fit under ``true`` (their raw text in
+    ``_corrupt_record``). Returns ``(rows, rejects)`` read back from the stored table.
+    """
+    parsed = read_csv_typed(spark, path, schema, multi_line)
+    parsed.withColumn(QUARANTINE_FLAG, F.col(CORRUPT_COLUMN).isNotNull()).write.mode(
+        "errorifexists"
+    ).partitionBy(QUARANTINE_FLAG).parquet(table_dir)
+    stored = spark.read.schema(
+        StructType(list(parsed.schema.fields) + [StructField(QUARANTINE_FLAG, BooleanType())])
+    ).parquet(table_dir)
+    rows = stored.filter(~F.col(QUARANTINE_FLAG)).select(*[f.name for f in schema.fields])
+    rejects = stored.filter(F.col(QUARANTINE_FLAG)).select(CORRUPT_COLUMN)
     return rows, rejects

@@ -26,13 +26,20 @@ _FLOAT_TOKENS = ("NaN", "Infinity", "-Infinity")
 REPORT_SCHEMA = "table_name string, format string, status string, row_count bigint, columns string, error string"
 
 
-def read_text_tab(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    """A tab's cells as text, columns in the file's order."""
+def read_text_tab(spark: SparkSession, path: str, fmt: str, blank_as_null: bool = False) -> DataFrame:
+    """A tab's cells as text, columns in the file's order.
+
+    A blank CSV field reads as '' (as a spreadsheet cell would) unless ``blank_as_null``.
+    """
     if fmt == "csv":
-        return spark.read.options(
+        df = spark.read.options(
             header="true", quote='"', escape='"', multiLine="true",
             ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", mode="FAILFAST",
         ).csv(path)
+        if blank_as_null:
+            return df
+        # A CSV file has no nulls, only empty cells; Spark reads them as null.
+        return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
     df = spark.read.option("primitivesAsString", "true").option("mode", "FAILFAST").json(path)
     # JSON inference sorts fields by name; the first record gives the written order.
     first = spark.read.text(path).limit(1).collect()
@@ -93,8 +100,13 @@ def ingest_workbook(
     out_dir: str,
     tables: Sequence[str],
     positions: Mapping[str, Sequence[str]],
+    blank_as_null: bool = False,
 ) -> DataFrame:
-    """Type every exported tab, write it under ``out_dir/<name>``, report each tab."""
+    """Type every exported tab, write it under ``out_dir/<name>``, report each tab.
+
+    With ``blank_as_null`` a blank cell is a missing value; otherwise it is text, which
+    keeps its column from becoming numeric.
+    """
     report = []
     for name in tables:
         fmt = next((f for f in ("csv", "json") if _resolves(spark, f"{export_dir}/{name}.{f}")), None)
@@ -102,7 +114,7 @@ def ingest_workbook(
             report.append((name, None, "failed", None, None, "no csv or json export found"))
             continue
         try:
-            text = read_text_tab(spark, f"{export_dir}/{name}.{fmt}", fmt)
+            text = read_text_tab(spark, f"{export_dir}/{name}.{fmt}", fmt, blank_as_null)
             kinds = infer_types(text)
             typed = apply_types(text, kinds)
             order = [c for c in positions.get(name, []) if c in typed.columns]
