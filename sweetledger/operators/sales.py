@@ -330,3 +330,58 @@ def daily_summary_reconciliation(summary: DataFrame, sales: DataFrame, value: st
         (typed_count - sales_count).alias("count_diff"),
         (typed_value - total_value.cast("double")).alias("value_diff"),
     )
+
+
+def pivot_category_month(sales: DataFrame, category: str = "category", value: str = "value") -> DataFrame:
+    """Exact sales total per till category (rows) and month (columns 'yyyy-MM').
+
+    A cell with no sales stays null. The month list is read from the data first (one
+    small distinct job over per-month aggregates), so the pivot itself is a single
+    aggregation with one column per month.
+    """
+    per = sales.groupBy(
+        F.col(category).alias("category"),
+        F.date_format(F.trunc(sale_day(), "month"), "yyyy-MM").alias("month"),
+    ).agg(F.sum(money(value)).alias("total"))
+    months = sorted(r["month"] for r in per.select("month").distinct().collect())
+    wide = per.groupBy("category").pivot("month", months).agg(F.first("total"))
+    return wide.select("category", *[F.col(m).cast(MONEY_TOTAL).alias(m) for m in months])
+
+
+def sales_by_channel(sales: DataFrame, value: str = "value") -> DataFrame:
+    """channel, payment (null its own group), sales_count, total_value, mean_value."""
+    return sales.groupBy("channel", "payment").agg(*_figures(value))
+
+
+def top_products(sales: DataFrame, products: DataFrame, value: str = "value") -> DataFrame:
+    """Products ranked by exact sales value (ties by product id): rank, product_id,
+    product, category (catalogue), sales_count, total_value.
+
+    Sales are reduced to one row per product before meeting the catalogue, so a best
+    seller holding a large share of all rows is collapsed by the partial aggregate and
+    the join moves one row per product.
+    """
+    per = sales.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sales_count"), money_total(value).alias("total_value")
+    )
+    named = per.join(products.select("product_id", "product", "category"), "product_id", "left")
+    ranked = with_position(named, [F.col("total_value").desc(), F.col("product_id").asc()], "rank")
+    return ranked.select("rank", "product_id", "product", "category", "sales_count", "total_value")
+
+
+def category_mismatch(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Till category against catalogue category: till_category, catalogue_category,
+    sales_count, for the pairs where the two texts differ (null differs from a value).
+
+    Sales are counted per (product, till category) before the join with the catalogue.
+    """
+    per = sales.groupBy("product_id", F.col("category").alias("till_category")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    cat = products.select("product_id", F.col("category").alias("catalogue_category"))
+    joined = per.join(cat, "product_id", "left")
+    return (
+        joined.filter(~F.col("till_category").eqNullSafe(F.col("catalogue_category")))
+        .groupBy("till_category", "catalogue_category")
+        .agg(F.sum("n").alias("sales_count"))
+    )

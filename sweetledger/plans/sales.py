@@ -143,6 +143,32 @@ FROM daily_sales
 """
 
 
+SALES_BY_CHANNEL_SQL = f"SELECT channel, payment, {_FIGS} FROM daily_sales GROUP BY channel, payment"
+
+TOP_PRODUCTS_SQL = f"""
+WITH s AS (SELECT product_id, count(*) AS sales_count,
+                  CAST(coalesce(sum({_V}), 0) AS DECIMAL(38,2)) AS total_value
+           FROM daily_sales GROUP BY product_id)
+SELECT row_number() OVER (ORDER BY s.total_value DESC, s.product_id) AS rank, s.product_id,
+       p.product, p.category, s.sales_count, s.total_value
+FROM s LEFT JOIN products p ON p.product_id = s.product_id
+"""
+
+CATEGORY_MISMATCH_SQL = """
+SELECT s.category AS till_category, p.category AS catalogue_category, count(*) AS sales_count
+FROM daily_sales s LEFT JOIN products p ON p.product_id = s.product_id
+WHERE s.category IS DISTINCT FROM p.category
+GROUP BY 1, 2
+"""
+
+# Long form of the category-by-month pivot: one row per non-empty cell.
+PIVOT_CATEGORY_MONTH_LONG_SQL = f"""
+SELECT category, strftime(CAST(date_trunc('month', {_DAY}) AS DATE), '%Y-%m') AS month,
+       CAST(sum({_V}) AS DECIMAL(38,2)) AS total
+FROM daily_sales GROUP BY 1, 2
+"""
+
+
 def _sales(spark: SparkSession, workbook_dir: str) -> DataFrame:
     return Workbook(spark, workbook_dir).table("daily_sales")
 
@@ -236,3 +262,25 @@ def search_sales(spark: SparkSession, workbook_dir: str, pattern: str = SALES_SE
 def validate_daily_sales(spark: SparkSession, workbook_dir: str) -> DataFrame:
     """Nulls, NaN values and negative numbers per column of the sales log."""
     return quality.validate_daily_sales(_sales(spark, workbook_dir))
+
+
+def pivot_category_month(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Sales total per till category and month, months as columns."""
+    return sales.pivot_category_month(_sales(spark, workbook_dir))
+
+
+def sales_by_channel(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Count, total and mean sale value per channel and payment method."""
+    return sales.sales_by_channel(_sales(spark, workbook_dir))
+
+
+def top_products(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Products ranked by sales value, with catalogue name and category."""
+    wb = Workbook(spark, workbook_dir)
+    return sales.top_products(wb.table("daily_sales"), wb.table("products"))
+
+
+def category_mismatch(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Sales whose till category differs from the catalogue's, by category pair."""
+    wb = Workbook(spark, workbook_dir)
+    return sales.category_mismatch(wb.table("daily_sales"), wb.table("products"))

@@ -48,6 +48,9 @@ CASES = [
     (sales.daily_summary_reconciliation, sales.DAILY_SUMMARY_RECONCILIATION_SQL),
     (sales.search_sales, sales.SEARCH_SALES_SQL),
     (sales.validate_daily_sales, sales.VALIDATE_DAILY_SALES_SQL),
+    (sales.sales_by_channel, sales.SALES_BY_CHANNEL_SQL),
+    (sales.top_products, sales.TOP_PRODUCTS_SQL),
+    (sales.category_mismatch, sales.CATEGORY_MISMATCH_SQL),
     (exports.export_raw_materials, exports.EXPORT_RAW_MATERIALS_SQL),
     (exports.export_sales, exports.EXPORT_SALES_SQL),
     (exports.export_daily_summary, exports.EXPORT_DAILY_SUMMARY_SQL),
@@ -95,3 +98,20 @@ def test_page_cards_cover_every_page(spark, data_dir):
     assert all(r["value_text"] for r in cards)
     money = [r for r in cards if r["card"] in ("sales_value", "mean_price", "grand_total")]
     assert all(r["value_text"].startswith("R$ ") for r in money)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pivot_cells_equal_long_form(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from tests.oracle import canon, duck_rows
+
+    path = f"{data_dir}/{folder}"
+    wide = sales.pivot_category_month(spark, path)
+    months = [c for c in wide.columns if c != "category"]
+    long = wide.select(
+        "category",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("month"), F.col(f"`{m}`").alias("total")) for m in months])).alias("c"),
+    ).select("category", "c.month", "c.total").filter(F.col("total").isNotNull())
+    _, expected = duck_rows(path, sales.PIVOT_CATEGORY_MONTH_LONG_SQL)
+    assert canon(tuple(r) for r in long.collect()) == canon(r for r in expected if r[2] is not None)
