@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sweetledger.errors import MissingColumnError
 from sweetledger.functions.money import present
-from sweetledger.operators.ordering import first_rows, with_position
+from sweetledger.operators.ordering import first_rows, materialize, with_position
 
 
 def distinct_with_null(c: str):
@@ -144,8 +144,10 @@ def category_distribution_products(
         F.count(F.lit(1)).alias("product_count"),
         F.avg(present(price)).alias("mean_price"),
     )
-    # The total is a one-row aggregate: the cross join broadcasts a single row.
-    total = products.agg(F.count(F.lit(1)).alias("_total"))
+    # Checkpointed so the total and the rows share one scan of the catalogue; it holds
+    # one row per category.
+    per = materialize(per)
+    total = per.agg(F.sum("product_count").alias("_total"))
     return per.crossJoin(total).select(
         "category",
         "product_count",

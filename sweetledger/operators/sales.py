@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sweetledger.functions.money import MONEY_TOTAL, money, money_mean, money_total, present
-from sweetledger.operators.ordering import last_rows, with_position
+from sweetledger.operators.ordering import last_rows, materialize, with_position
 
 SALES_POSITION = ["received_at", "sale_id"]
 _MICROS_PER_DAY = 86_400_000_000
@@ -128,6 +128,9 @@ def category_distribution_sales(sales: DataFrame, category: str = "category", va
     per = sales.groupBy(F.col(category).alias("category")).agg(
         F.count(F.lit(1)).alias("sales_count"), money_total(value).alias("total_value")
     )
+    # Checkpointed so the total and the rows share one scan of the log; it holds one row
+    # per category.
+    per = materialize(per)
     total = per.agg(F.sum("total_value").alias("_all"))
     return per.crossJoin(total).select(
         "category",
@@ -189,22 +192,37 @@ def sales_period_to_date(sales: DataFrame, as_of: dt.date, value: str = "value")
     return wide.select(stacked.alias("p")).select("p.*")
 
 
+def _with_previous(per_period: DataFrame, period: str, total: str, step) -> DataFrame:
+    """Each period's total beside the total of the period before it (null over a gap).
+
+    The per-period frame is read once: every row is sent to its own period and to the
+    next one, tagged, and regrouped. This keeps the log to a single scan, where a
+    self-join of the aggregate would read it twice.
+    """
+    spread = per_period.select(
+        F.explode(
+            F.array(
+                F.struct(F.col(period).alias("_p"), F.col(total).alias("_t"), F.lit(True).alias("_own")),
+                F.struct(step(F.col(period)).alias("_p"), F.col(total).alias("_t"), F.lit(False).alias("_own")),
+            )
+        ).alias("s")
+    ).select("s.*")
+    return spread.groupBy(F.col("_p").alias(period)).agg(
+        F.max(F.when(F.col("_own"), F.col("_t"))).alias(total),
+        F.max(F.when(~F.col("_own"), F.col("_t"))).alias("_prev"),
+        F.max(F.col("_own").cast("int")).alias("_has_own"),
+    )
+
+
 def month_over_month(sales: DataFrame, value: str = "value") -> DataFrame:
     """month, total_value, prev_total (previous calendar month, null over a gap), change_pct."""
     monthly = sales_by_month(sales, value).select("month", "total_value")
-    prev = monthly.select(
-        F.add_months("month", 1).alias("month"), F.col("total_value").alias("prev_total")
-    )
-    return monthly.join(prev, "month", "left").select(
+    both = _with_previous(monthly, "month", "total_value", lambda m: F.add_months(m, 1))
+    return both.filter(F.col("_has_own") == 1).select(
         "month",
         "total_value",
-        "prev_total",
-        F.when(
-            F.col("prev_total") != 0,
-            (F.col("total_value") - F.col("prev_total")).cast("double")
-            / F.col("prev_total").cast("double")
-            * 100,
-        ).alias("change_pct"),
+        F.col("_prev").alias("prev_total"),
+        _growth(F.col("total_value"), F.col("_prev")).alias("change_pct"),
     )
 
 
@@ -212,46 +230,60 @@ def sales_trend(sales: DataFrame, days: int = 7, value: str = "value") -> DataFr
     """day, total_value and trend = mean daily total over the days with sales in [day-days+1, day].
 
     Each day's total is sent to the ``days`` days whose window holds it and regrouped:
-    a bounded fan-out of the per-day aggregate instead of an unpartitioned window.
+    a bounded fan-out of the per-day aggregate instead of an unpartitioned window, and a
+    single scan of the log.
     """
     daily = sales_by_day(sales, value).select("day", "total_value")
     spread = daily.select(
-        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("day"),
+        F.posexplode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("_k", "_d"),
         F.col("total_value").alias("_t"),
     )
-    trend = spread.groupBy("day").agg(
-        (F.sum("_t").cast("double") / F.count(F.lit(1))).alias(f"trend_{days}d")
+    return (
+        spread.groupBy(F.col("_d").alias("day"))
+        .agg(
+            F.max(F.when(F.col("_k") == 0, F.col("_t"))).alias("total_value"),
+            F.count_if(F.col("_k") == 0).alias("_own"),
+            (F.sum("_t").cast("double") / F.count(F.lit(1))).alias(f"trend_{days}d"),
+        )
+        .filter(F.col("_own") > 0)
+        .select("day", "total_value", f"trend_{days}d")
     )
-    return daily.join(trend, "day", "inner").select("day", "total_value", f"trend_{days}d")
+
+
+#: Months are numbered from January 2000 inside the fit, keeping the numbers small.
+_MONTH_ORIGIN = 2000 * 12
 
 
 def sales_forecast(sales: DataFrame, horizon: int = 3, value: str = "value") -> DataFrame:
     """Least-squares line through monthly totals, extended ``horizon`` months.
 
     x counts calendar months from the first month with sales; months without sales are
-    not points. With one point the slope is 0. Columns: month, x, forecast.
+    not points. With one point the slope is 0. Columns: month, x, forecast. The monthly
+    totals feed one aggregate (slope, intercept, first and last month), so the log is
+    scanned once.
     """
     monthly = sales_by_month(sales, value).select(
-        "month", F.col("total_value").cast("double").alias("y")
+        (F.year("month") * 12 + F.month("month") - 1 - _MONTH_ORIGIN).alias("m"),
+        F.col("total_value").cast("double").alias("y"),
     )
-    first = monthly.agg(F.min("month").alias("_first"))
-    points = monthly.crossJoin(first).select(
-        F.months_between("month", "_first").cast("int").alias("x"), "y"
-    )
-    fit = points.agg(
-        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("b"),
-        F.regr_intercept("y", "x").alias("_a"),
+    fit = monthly.agg(
+        F.coalesce(F.regr_slope("y", "m"), F.lit(0.0)).alias("b"),
+        F.regr_intercept("y", "m").alias("_a"),
         F.avg("y").alias("_mean_y"),
-        F.max("x").alias("_last_x"),
-    ).crossJoin(first)
-    fit = fit.withColumn("a", F.coalesce("_a", "_mean_y"))
+        F.min("m").alias("_first"),
+        F.max("m").alias("_last"),
+    )
+    # With one point there is no intercept at the origin: the line is the point's value.
+    a = F.coalesce(F.col("_a"), F.col("_mean_y") - F.col("b") * F.col("_first"))
     steps = fit.select(
-        "a", "b", "_first", F.explode(F.sequence(F.col("_last_x") + 1, F.col("_last_x") + horizon)).alias("x")
+        a.alias("a"), "b", "_first",
+        F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)).alias("m"),
     )
+    origin = F.make_date(F.lit(2000), F.lit(1), F.lit(1))
     return steps.select(
-        F.add_months("_first", F.col("x")).alias("month"),
-        F.col("x").cast("int").alias("x"),
-        (F.col("a") + F.col("b") * F.col("x")).alias("forecast"),
+        F.add_months(origin, F.col("m")).alias("month"),
+        (F.col("m") - F.col("_first")).cast("int").alias("x"),
+        (F.col("a") + F.col("b") * F.col("m")).alias("forecast"),
     )
 
 
@@ -266,9 +298,11 @@ def _goal_pct(total: Column, goal: Column) -> Column:
 def goal_attainment_by_month(sales: DataFrame, goals: DataFrame, value: str = "value") -> DataFrame:
     """Every month with sales or a goal: month, total_sales, growth_pct, goal, goal_pct."""
     monthly = sales_by_month(sales, value).select("month", F.col("total_value").alias("_total"))
-    prev = monthly.select(F.add_months("month", 1).alias("month"), F.col("_total").alias("_prev"))
-    g = goals.select("month", F.col("goal").cast("double").alias("goal"))
-    months = monthly.join(g, "month", "full_outer").join(prev, "month", "left")
+    both = _with_previous(monthly, "month", "_total", lambda m: F.add_months(m, 1))
+    g = goals.select("month", F.col("goal").cast("double").alias("goal"), F.lit(True).alias("_goal_row"))
+    months = both.join(g, "month", "full_outer").filter(
+        (F.col("_has_own") == 1) | F.col("_goal_row").isNotNull()
+    )
     total = F.coalesce(F.col("_total"), F.lit(0).cast(MONEY_TOTAL)).cast(MONEY_TOTAL)
     return months.select(
         "month",
