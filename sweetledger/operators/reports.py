@@ -25,6 +25,11 @@ def dashboard_kpis(products: DataFrame, sales: DataFrame, category: str = "categ
     return p.crossJoin(s).select("products", "sales", "sales_value", "categories")
 
 
+def currency_report(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its Brazilian currency text."""
+    return df.select(*[brl_text(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def recipe_cost_report(ranked: DataFrame) -> DataFrame:
     """rank, recipe, cost (double) and cost_text (Brazilian currency) from a ranking."""
     cost = F.col("total_cost").cast("double")

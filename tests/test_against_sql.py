@@ -57,6 +57,7 @@ CASES = [
     (exports.export_category_summary, exports.EXPORT_CATEGORY_SUMMARY_SQL),
     (exports.workbook_catalog, exports.WORKBOOK_CATALOG_SQL),
     (pages.dashboard_kpis, pages.DASHBOARD_KPIS_SQL),
+    (pages.page_cards, pages.PAGE_CARDS_SQL),
     (merges.merge_sales_export, merges.MERGE_SALES_EXPORT_SQL),
     (merges.merge_product_catalog, merges.MERGE_PRODUCT_CATALOG_SQL),
 ]
