@@ -369,14 +369,16 @@ def daily_summary_reconciliation(summary: DataFrame, sales: DataFrame, value: st
 def pivot_category_month(sales: DataFrame, category: str = "category", value: str = "value") -> DataFrame:
     """Exact sales total per till category (rows) and month (columns 'yyyy-MM').
 
-    A cell with no sales stays null. The month list is read from the data first (one
-    small distinct job over per-month aggregates), so the pivot itself is a single
-    aggregation with one column per month.
+    A cell with no sales stays null. The month list is read from the per-cell
+    aggregates, so the pivot names its columns without another pass over the log.
     """
     per = sales.groupBy(
         F.col(category).alias("category"),
         F.date_format(F.trunc(sale_day(), "month"), "yyyy-MM").alias("month"),
     ).agg(F.sum(money(value)).alias("total"))
+    # One row per (category, month): checkpointed so listing the months and pivoting
+    # share a single scan of the log.
+    per = materialize(per)
     months = sorted(r["month"] for r in per.select("month").distinct().collect())
     wide = per.groupBy("category").pivot("month", months).agg(F.first("total"))
     return wide.select("category", *[F.col(m).cast(MONEY_TOTAL).alias(m) for m in months])

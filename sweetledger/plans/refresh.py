@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sweetledger.operators.costing import COST_TOTAL, cost_lines
+from sweetledger.operators.ordering import materialize
 from sweetledger.sources.tables import KeyedTable, parquet_exists
 
 _PARTIAL = DecimalType(37, 12)
@@ -39,6 +40,7 @@ def apply_batch(table: KeyedTable, lines: DataFrame, batch: str) -> None:
     """Fold one batch of lines into the stored table (safe to repeat)."""
     new = _batch_figures(lines, batch)
     if table.exists():
+        new = materialize(new)  # read for the touched buckets and for the join
         cur = table.read_buckets(table.touched_buckets(new.select("recipe"))).select(
             "recipe",
             F.col("valid_cost").alias("c_cost"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweetledger.functions.numbers import PLAIN_INTEGER_PATTERN, PLAIN_NUMBER_PATTERN
-from sweetledger.operators.ordering import with_position
+from sweetledger.operators.ordering import materialize, with_position
 from sweetledger.sources.csv_files import DATE_FORMAT, TIMESTAMP_FORMAT
 
 _FLOAT_TOKENS = ("NaN", "Infinity", "-Infinity")
@@ -115,6 +115,8 @@ def ingest_workbook(
             continue
         try:
             text = read_text_tab(spark, f"{export_dir}/{name}.{fmt}", fmt, blank_as_null)
+            # Parse the text once; type inference and positioning both read the result.
+            text = materialize(text)
             kinds = infer_types(text)
             typed = apply_types(text, kinds)
             order = [c for c in positions.get(name, []) if c in typed.columns]

@@ -3,8 +3,9 @@
 A keyed table is a Parquet dataset partitioned by ``_bucket = pmod(xxhash64(key), n)``.
 An upsert replaces whole rows by key: rows whose key is in the update take the update's
 values (nulls included), new keys are inserted, other rows stay as they were. Only the
-buckets the update touches are read and rewritten, using Spark's dynamic partition
-overwrite, so the cost of an upsert follows the size of the update, not of the table.
+buckets holding updated keys are read and rewritten, using Spark's dynamic partition
+overwrite; an update spread over every bucket rewrites the table (copy on write), so size
+``buckets`` to the table and the usual update.
 
 Re-running an upsert with the same rows leaves the table unchanged, which makes a job
 that is retried after a failure safe: it replaces rows with the same values again.
@@ -18,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweetledger.operators.ordering import materialize
+
 BUCKET = "_bucket"
 
 
@@ -33,11 +36,22 @@ def parquet_exists(spark: SparkSession, path: str) -> bool:
 class KeyedTable:
     """A Parquet table at ``path`` whose rows are unique by ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        buckets: int = 64,
+        files_per_bucket: int = 4,
+    ):
+        """``buckets`` sets how finely an upsert can avoid rewriting rows: size it so a
+        bucket holds a few GB at most. Each bucket is written by up to
+        ``files_per_bucket`` tasks, so no single task writes a whole bucket."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.buckets = buckets
+        self.files_per_bucket = files_per_bucket
 
     def _bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
@@ -67,14 +81,17 @@ class KeyedTable:
         rows = rows.withColumn(BUCKET, self._bucket_of())
         columns = rows.columns
         if self.exists():
+            # Read three times below (buckets, keys, rows): checkpoint it once.
+            rows = materialize(rows)
             touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
             if not touched:
                 return
             current = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
             kept = current.join(rows.select(*self.key), self.key, "left_anti")
             rows = kept.select(*columns).unionByName(rows)
+        spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.key], F.lit(17)), F.lit(self.files_per_bucket))
         (
-            rows.repartition(BUCKET)
+            rows.repartition(F.col(BUCKET), spread)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
