@@ -60,6 +60,13 @@ SELECT row_number() OVER (ORDER BY total_cost DESC, first_row ASC) AS rank, reci
 FROM f WHERE total_cost IS NOT NULL
 """
 
+RECIPE_COST_REPORT_SQL = f"""
+WITH r AS ({RANK_RECIPES_SQL})
+SELECT rank, recipe, CAST(total_cost AS DOUBLE) AS cost,
+       'R$ ' || translate(format('{{:,.2f}}', CAST(total_cost AS DOUBLE)), ',.', '.,') AS cost_text
+FROM r
+"""
+
 _BR = (
     "CASE WHEN strpos(regexp_replace(trim({c}), '^R\\$\\s*', ''), ',') > 0 "
     "THEN replace(replace(regexp_replace(trim({c}), '^R\\$\\s*', ''), '.', ''), ',', '.') "

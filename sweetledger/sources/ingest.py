@@ -23,7 +23,9 @@ from sweetledger.operators.ordering import materialize, with_position
 from sweetledger.sources.csv_files import DATE_FORMAT, TIMESTAMP_FORMAT
 
 _FLOAT_TOKENS = ("NaN", "Infinity", "-Infinity")
-REPORT_SCHEMA = "table_name string, format string, status string, row_count bigint, columns string, error string"
+REPORT_SCHEMA = (
+    "table_name string, format string, status string, row_count bigint, columns string, path string, error string"
+)
 
 
 def read_text_tab(spark: SparkSession, path: str, fmt: str, blank_as_null: bool = False) -> DataFrame:
@@ -111,7 +113,7 @@ def ingest_workbook(
     for name in tables:
         fmt = next((f for f in ("csv", "json") if _resolves(spark, f"{export_dir}/{name}.{f}")), None)
         if fmt is None:
-            report.append((name, None, "failed", None, None, "no csv or json export found"))
+            report.append((name, None, "failed", None, None, None, "no csv or json export found"))
             continue
         try:
             text = read_text_tab(spark, f"{export_dir}/{name}.{fmt}", fmt, blank_as_null)
@@ -126,9 +128,9 @@ def ingest_workbook(
             typed.write.mode("errorifexists").parquet(target)
             rows = spark.read.parquet(target).count()
             cols = ", ".join(f"{c}:{kinds[c]}" for c in text.columns)
-            report.append((name, fmt, "ok", rows, cols, None))
+            report.append((name, fmt, "ok", rows, cols, target, None))
         except Exception as exc:  # a broken tab is reported, the others still load
-            report.append((name, fmt, "failed", None, None, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            report.append((name, fmt, "failed", None, None, None, f"{type(exc).__name__}: {str(exc)[:500]}"))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

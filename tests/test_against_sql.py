@@ -14,6 +14,7 @@ CASES = [
     (costs.line_costs, costs.LINE_COSTS_SQL),
     (costs.recipe_cost_summary, costs.RECIPE_COST_SUMMARY_SQL),
     (costs.rank_recipes, costs.RANK_RECIPES_SQL),
+    (costs.recipe_cost_report, costs.RECIPE_COST_REPORT_SQL),
     (costs.normalize_cost_numbers, costs.NORMALIZE_COST_NUMBERS_SQL),
     (costs.cost_per_recipe_normalized, costs.COST_PER_RECIPE_NORMALIZED_SQL),
     (costs.margin_analysis, costs.MARGIN_ANALYSIS_SQL),
@@ -116,3 +117,16 @@ def test_pivot_cells_equal_long_form(spark, data_dir, folder):
     ).select("category", "c.month", "c.total").filter(F.col("total").isNotNull())
     _, expected = duck_rows(path, sales.PIVOT_CATEGORY_MONTH_LONG_SQL)
     assert canon(tuple(r) for r in long.collect()) == canon(r for r in expected if r[2] is not None)
+
+
+def test_full_refresh_writes_what_each_job_returns(spark, data_dir, out_dir):
+    from tests.oracle import canon
+
+    path = f"{data_dir}/odd"
+    report = {r["report"]: r for r in pages.refresh_page_reports(spark, path, f"{out_dir}/pages").collect()}
+    assert len(report) == 12
+    for name, job in [("page_cards", pages.page_cards), ("cost_per_recipe", costs.cost_per_recipe_flagged),
+                      ("recipe_cost_report", costs.recipe_cost_report), ("sales_series", sales.sales_series)]:
+        written = spark.read.parquet(report[name]["path"])
+        assert canon(tuple(r) for r in written.collect()) == canon(tuple(r) for r in job(spark, path).collect())
+        assert report[name]["rows"] == written.count()
