@@ -52,10 +52,24 @@ WORKBOOK_CATALOG_SQL = " UNION ALL ".join(
 )
 
 
+def in_stored_order(table: DataFrame, order: list[str]) -> tuple[DataFrame, list]:
+    """``table`` with storage-order columns added, and the sort keys: the tab's position
+    columns, then file and row index, so rows that tie on position keep the order in
+    which they are stored."""
+    tagged = table.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_index"),
+    )
+    return tagged, [*order, "_file", "_index"]
+
+
 def export_table(spark: SparkSession, workbook_dir: str, name: str, csv_dir: str | None = None) -> DataFrame:
     """Write tab ``name`` whole as CSV in position order; return the exported rows."""
     table = Workbook(spark, workbook_dir).table(name)
-    write_csv(table, csv_dir or output_dir(spark, f"export_{name}"), POSITION[name])
+    tagged, order = in_stored_order(table, POSITION[name])
+    ordered = tagged.orderBy(*order).drop("_file", "_index")
+    write_csv(ordered, csv_dir or output_dir(spark, f"export_{name}"))
     return table
 
 
