@@ -18,8 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweetledger.functions.numbers import PLAIN_INTEGER_PATTERN, PLAIN_NUMBER_PATTERN
 from sweetledger.operators.ordering import materialize, with_position
+from sweetledger.parallel import DEFAULT_CONCURRENCY, run_all
 from sweetledger.sources.csv_files import DATE_FORMAT, TIMESTAMP_FORMAT
 
 _FLOAT_TOKENS = ("NaN", "Infinity", "-Infinity")
@@ -50,32 +50,64 @@ def read_text_tab(spark: SparkSession, path: str, fmt: str, blank_as_null: bool
     return df.select(*names)
 
 
+# Cell grammars with surrounding white space allowed, so no trimmed copy is built.
+_PADDED_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+_PADDED_NUMBER = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+# Shapes checked before parsing, so only date-like cells pay for a parse.
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
 def infer_types(df: DataFrame) -> dict[str, str]:
-    """Spark type name per text column, from one aggregate over all columns."""
-    aggs = []
-    for i, name in enumerate(df.columns):
-        c = F.col(f"`{name}`")
-        t = F.regexp_replace(c, r"^\s+|\s+$", "")
-        present = c.isNotNull()
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.count_if(present & ~t.rlike(PLAIN_INTEGER_PATTERN)).alias(f"i{i}"),
-            F.count_if(present & ~t.rlike(PLAIN_NUMBER_PATTERN) & ~c.isin(*_FLOAT_TOKENS)).alias(f"d{i}"),
-            F.count_if(present & ((F.length(c) != 10) | F.try_to_timestamp(c, F.lit(DATE_FORMAT)).isNull())).alias(f"a{i}"),
-            F.count_if(present & F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)).isNull()).alias(f"s{i}"),
-        ]
-    r = df.agg(*aggs).collect()[0]
+    """Spark type name per text column, from one aggregate pass.
+
+    Rows are unpivoted into (column, cell) pairs and aggregated per column, so the
+    aggregate stays five small expressions that Spark compiles into generated code, and
+    the partial aggregate leaves one row per column per task. The tests are ordered from
+    cheap to dear and ``AND`` stops at the first failure, so a text cell is rejected by
+    its first character and only date-shaped cells are parsed.
+    """
+    cells = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{c}`").alias("v")) for i, c in enumerate(df.columns)])
+        ).alias("x")
+    ).select("x.*")
+    c = F.col("v")
+    present = c.isNotNull()
+    is_num = c.rlike(_PADDED_NUMBER) | c.isin(*_FLOAT_TOKENS)
+    is_int = is_num & c.rlike(_PADDED_INTEGER)
+    is_date = (
+        (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & c.rlike(_DATE_SHAPE)
+        & F.try_to_timestamp(c, F.lit(DATE_FORMAT)).isNotNull()
+    )
+    is_ts = (
+        (F.length(c) >= 20) & (F.substring(c, 11, 1) == "T") & c.rlike(_TIMESTAMP_SHAPE)
+        & F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)).isNotNull()
+    )
+    counts = {
+        r["i"]: r
+        for r in cells.groupBy("i")
+        .agg(
+            F.count(c).alias("n"),
+            F.count_if(present & ~is_int).alias("not_int"),
+            F.count_if(present & ~is_num).alias("not_num"),
+            F.count_if(present & ~is_date).alias("not_date"),
+            F.count_if(present & ~is_ts).alias("not_ts"),
+        )
+        .collect()
+    }
     kinds = {}
     for i, name in enumerate(df.columns):
-        if r[f"n{i}"] == 0:
+        r = counts.get(i)
+        if r is None or r["n"] == 0:
             kinds[name] = "string"
-        elif r[f"i{i}"] == 0:
+        elif r["not_int"] == 0:
             kinds[name] = "bigint"
-        elif r[f"d{i}"] == 0:
+        elif r["not_num"] == 0:
             kinds[name] = "double"
-        elif r[f"a{i}"] == 0:
+        elif r["not_date"] == 0:
             kinds[name] = "date"
-        elif r[f"s{i}"] == 0:
+        elif r["not_ts"] == 0:
             kinds[name] = "timestamp"
         else:
             kinds[name] = "string"
@@ -103,18 +135,17 @@ def ingest_workbook(
     tables: Sequence[str],
     positions: Mapping[str, Sequence[str]],
     blank_as_null: bool = False,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """Type every exported tab, write it under ``out_dir/<name>``, report each tab.
 
     With ``blank_as_null`` a blank cell is a missing value; otherwise it is text, which
-    keeps its column from becoming numeric.
+    keeps its column from becoming numeric. Up to ``concurrency`` tabs load at once.
     """
-    report = []
-    for name in tables:
+    def load(name: str) -> tuple:
         fmt = next((f for f in ("csv", "json") if _resolves(spark, f"{export_dir}/{name}.{f}")), None)
         if fmt is None:
-            report.append((name, None, "failed", None, None, None, "no csv or json export found"))
-            continue
+            return (name, None, "failed", None, None, None, "no csv or json export found")
         try:
             text = read_text_tab(spark, f"{export_dir}/{name}.{fmt}", fmt, blank_as_null)
             # Parse the text once; type inference and positioning both read the result.
@@ -128,9 +159,11 @@ def ingest_workbook(
             typed.write.mode("errorifexists").parquet(target)
             rows = spark.read.parquet(target).count()
             cols = ", ".join(f"{c}:{kinds[c]}" for c in text.columns)
-            report.append((name, fmt, "ok", rows, cols, target, None))
+            return (name, fmt, "ok", rows, cols, target, None)
         except Exception as exc:  # a broken tab is reported, the others still load
-            report.append((name, fmt, "failed", None, None, None, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            return (name, fmt, "failed", None, None, None, f"{type(exc).__name__}: {str(exc)[:500]}")
+
+    report = run_all([lambda n=name: load(n) for name in tables], concurrency)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
