@@ -24,6 +24,9 @@ COST_DECIMAL = DecimalType(18, 6)
 PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Whole number: sign and digits only.
 PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# The same, with white space allowed at either end (tested on the raw cell).
+PADDED_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+PADDED_INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # White space at either end of a cell.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -39,21 +42,23 @@ def trimmed(c: Column | str) -> Column:
 
 def is_plain_number(c: Column | str) -> Column:
     """True when the trimmed text is a decimal literal; null for a null cell."""
-    return trimmed(c).rlike(PLAIN_NUMBER_PATTERN)
+    return _col(c).rlike(PADDED_NUMBER_PATTERN)
 
 
 def is_plain_integer(c: Column | str) -> Column:
     """True when the trimmed text is a sign and digits only; null for a null cell."""
-    return trimmed(c).rlike(PLAIN_INTEGER_PATTERN)
+    return _col(c).rlike(PADDED_INTEGER_PATTERN)
 
 
 def parse_plain_decimal(c: Column | str, dtype: DecimalType = COST_DECIMAL) -> Column:
     """The cell as an exact decimal, or null when it is not a plain number that fits.
 
-    Values round half away from zero to the type's scale.
+    Values round half away from zero to the type's scale. The grammar is checked on the
+    raw cell and Spark's decimal cast ignores the surrounding white space, so no trimmed
+    copy of the cell is built.
     """
-    text = trimmed(c)
-    return F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast(dtype))
+    cell = _col(c)
+    return F.when(cell.rlike(PADDED_NUMBER_PATTERN), cell.try_cast(dtype))
 
 
 def normalize_br_number(c: Column | str, dtype: DecimalType = COST_DECIMAL) -> Column:
