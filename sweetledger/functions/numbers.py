@@ -27,6 +27,8 @@ PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The same, with white space allowed at either end (tested on the raw cell).
 PADDED_NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 PADDED_INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+# A literal whose digits are all zero: zero whatever its exponent.
+PADDED_ZERO_PATTERN = r"^\s*[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?\s*$"
 # White space at either end of a cell.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -58,7 +60,9 @@ def parse_plain_decimal(c: Column | str, dtype: DecimalType = COST_DECIMAL) -> C
     copy of the cell is built.
     """
     cell = _col(c)
-    return F.when(cell.rlike(PADDED_NUMBER_PATTERN), cell.try_cast(dtype))
+    # Spark counts a zero's exponent as integer digits ('0e20' overflows); a zero is zero.
+    zero = F.when(cell.rlike(PADDED_ZERO_PATTERN), F.lit(0).cast(dtype))
+    return F.when(cell.rlike(PADDED_NUMBER_PATTERN), F.coalesce(cell.try_cast(dtype), zero))
 
 
 def normalize_br_number(c: Column | str, dtype: DecimalType = COST_DECIMAL) -> Column:

@@ -10,7 +10,11 @@ from sweetledger.sources.workbook import Workbook, output_dir
 
 # The number grammar and decimal reading shared by the SQL below (DuckDB syntax).
 _VALID = r"regexp_full_match(trim({c}), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')"
-_NUM = "CASE WHEN " + _VALID + " THEN TRY_CAST(trim({c}) AS DECIMAL(18,6)) END"
+_ZERO = r"regexp_full_match(trim({c}), '[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?')"
+_NUM = (
+    "CASE WHEN " + _VALID + " THEN coalesce(TRY_CAST(trim({c}) AS DECIMAL(18,6)), "
+    "CASE WHEN " + _ZERO + " THEN CAST(0 AS DECIMAL(18,6)) END) END"
+)
 _Q = _NUM.format(c="qty")
 _P = _NUM.format(c="unit_price")
 
