@@ -36,11 +36,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def with_position(
-    df: DataFrame, order: Sequence[Column | str], name: str = "position", start: int = 1
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "position",
+    start: int = 1,
+    spread_ties: bool = True,
 ) -> DataFrame:
-    """Add ``name`` = 1-based place of each row in ``order`` (ties in arbitrary order)."""
+    """Add ``name`` = 1-based place of each row in ``order`` (ties in arbitrary order).
+
+    With ``spread_ties`` a hash of the whole row is the last sort key, so a large group of
+    rows sharing one order key is split over several range partitions instead of landing
+    in one task; rows that tie on ``order`` still get consecutive positions.
+    """
     spark = df.sparkSession
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if spread_ties:
+        cols.append(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
     pid = F.spark_partition_id().cast("long")
     ranged = (
         df.repartitionByRange(*cols)
