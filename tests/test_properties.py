@@ -98,3 +98,27 @@ def test_positions_equal_a_python_sort(spark):
     ranked = with_position(df, [F.col("a").desc(), F.col("b"), F.col("id")], "pos").collect()
     expected = {r[2]: p for p, r in enumerate(sorted(rows, key=lambda r: (-r[0], r[1], r[2])), start=1)}
     assert {r["id"]: r["pos"] for r in ranked} == expected
+
+
+def test_a_hot_order_key_does_not_land_in_one_task(spark):
+    # A third of the rows share one order key.
+    df = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), "id"
+    ).repartition(8)
+    ranked = with_position(df, ["k"], "pos")
+    sizes = [r["n"] for r in ranked.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert max(sizes) < 20000
+    r = ranked.agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.count_distinct("pos").alias("n")).collect()[0]
+    assert (r["lo"], r["hi"], r["n"]) == (1, 60000, 60000)
+    assert ranked.filter("k = 0").agg(F.max("pos")).collect()[0][0] == 20000
+
+
+def test_hot_recipe_totals_are_exact(spark):
+    from sweetledger.operators.costing import cost_per_recipe_flagged
+
+    # A third of the lines belong to one recipe.
+    rows = [(i, "kit" if i % 3 == 0 else f"r{i % 50}", "2", "0.125") for i in range(30000)]
+    df = spark.createDataFrame(rows, "row_no long, recipe string, qty string, unit_price string").repartition(16)
+    got = {r["recipe"]: r["total_cost"] for r in cost_per_recipe_flagged(df).collect()}
+    assert got["kit"] == Decimal("0.25") * 10000
+    assert sum(got.values()) == Decimal("0.25") * 30000
