@@ -105,9 +105,14 @@ def test_a_hot_order_key_does_not_land_in_one_task(spark):
     df = spark.range(60000).select(
         F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"), "id"
     ).repartition(8)
-    ranked = with_position(df, ["k"], "pos")
-    sizes = [r["n"] for r in ranked.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
-    assert max(sizes) < 20000
+    # Small partitions would be merged by adaptive execution; keep them apart to look.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = with_position(df, ["k"], "pos")
+        sizes = [r["n"] for r in ranked.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 2 and max(sizes) < 20000
     r = ranked.agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.count_distinct("pos").alias("n")).collect()[0]
     assert (r["lo"], r["hi"], r["n"]) == (1, 60000, 60000)
     assert ranked.filter("k = 0").agg(F.max("pos")).collect()[0][0] == 20000
