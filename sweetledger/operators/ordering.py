@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -86,8 +86,6 @@ def last_rows(df: DataFrame, order: Sequence[str], n: int = 5, name: str = "pos"
     Planned as a distributed top-k (``TakeOrderedAndProject``); the window only sees the
     n kept rows.
     """
-    from pyspark.sql import Window
-
     tail = df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
     w = Window.orderBy(*[F.col(c) for c in order])
     return tail.withColumn(name, F.row_number().over(w)).select(name, *df.columns)
@@ -95,8 +93,6 @@ def last_rows(df: DataFrame, order: Sequence[str], n: int = 5, name: str = "pos"
 
 def first_rows(df: DataFrame, order: Sequence[str], n: int, name: str = "seq") -> DataFrame:
     """The first ``n`` rows in ``order``, numbered 1..n (a distributed top-k)."""
-    from pyspark.sql import Window
-
     head = df.orderBy(*[F.col(c) for c in order]).limit(n)
     w = Window.orderBy(*[F.col(c) for c in order])
     return head.withColumn(name, F.row_number().over(w))

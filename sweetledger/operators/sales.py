@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from sweetledger.functions.money import MONEY_TOTAL, money, money_mean, money_total, present
 from sweetledger.operators.ordering import last_rows, materialize, with_position
@@ -56,8 +56,6 @@ def _figures(value: str = "value") -> list[Column]:
 
 def first_numeric_column(df: DataFrame, exclude: tuple[str, ...] = ("_row",)) -> str | None:
     """The first numeric column (booleans are not numbers), skipping ``exclude``."""
-    from pyspark.sql.types import NumericType
-
     for f in df.schema.fields:
         if f.name not in exclude and isinstance(f.dataType, NumericType):
             return f.name
