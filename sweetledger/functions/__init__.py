@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
-from sweetledger.functions.money import brl_text, money, present
+from sweetledger.functions.money import brl_text, cents, from_cents, money_mean, money_total, present
 from sweetledger.functions.numbers import (
     COST_DECIMAL,
     is_plain_integer,
@@ -17,7 +17,10 @@ __all__ = [
     "brl_text",
     "is_plain_integer",
     "is_plain_number",
-    "money",
+    "cents",
+    "from_cents",
+    "money_mean",
+    "money_total",
     "normalize_br_number",
     "parse_plain_decimal",
     "present",

@@ -1,8 +1,11 @@
 """Money values: exact sums and Brazilian currency text.
 
-Sale values and prices are doubles with two decimals. Sums convert each present value to
-``decimal(18,2)`` first, so totals are exact and do not depend on partitioning or on the
-order in which partial sums meet. NaN counts as missing, like null.
+Sale values and prices are doubles holding amounts with two decimals. A present value is
+read as a whole number of cents, ``rint(value * 100)`` (a finer digit rounds to the
+nearest cent), and sums add those cents as 64-bit integers: exact, independent of how
+rows are partitioned or in which order partial sums meet, and several times cheaper than
+building a decimal per row. Totals become ``decimal(38,2)`` once per group. NaN counts as
+missing, like null.
 """
 
 from __future__ import annotations
@@ -11,8 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Type of one money value, and of a total of money values.
-MONEY_DECIMAL = DecimalType(18, 2)
+#: Type of a total of money values.
 MONEY_TOTAL = DecimalType(38, 2)
 
 
@@ -26,26 +28,35 @@ def present(c: Column | str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-def money(c: Column | str) -> Column:
-    """A present money double as an exact ``decimal(18,2)``; null when missing."""
-    return present(c).try_cast(MONEY_DECIMAL)
+def cents(c: Column | str) -> Column:
+    """A present money double as a whole number of cents (long); null when missing."""
+    return F.rint(present(c) * 100).cast("long")
+
+
+def from_cents(total: Column) -> Column:
+    """A number of cents (e.g. a sum of ``cents``) as ``decimal(38,2)``."""
+    return (total.cast(DecimalType(38, 0)) / F.lit(100)).cast(MONEY_TOTAL)
+
+
+def money_sum(c: Column | str) -> Column:
+    """Aggregate: exact sum of present money values, null when none is present."""
+    return from_cents(F.sum(cents(c)))
 
 
 def money_total(c: Column | str) -> Column:
-    """Exact sum of present money values as ``decimal(38,2)``, 0 when none is present.
+    """Aggregate: exact sum of present money values, 0 when none is present."""
+    return from_cents(F.coalesce(F.sum(cents(c)), F.lit(0)))
 
-    An aggregate expression.
-    """
-    return F.coalesce(F.sum(money(c)), F.lit(0)).cast(MONEY_TOTAL)
 
+def mean_of_cents(total_cents: Column, count: Column) -> Column:
+    """Mean money value as a double from a sum of cents and a count (null when 0)."""
+    # A long fits in decimal(20,0), which leaves the quotient 18 fraction digits.
+    return (total_cents.cast(DecimalType(20, 0)) / count / F.lit(100)).cast("double")
 
-def money_mean(c: Column | str) -> Column:
-    """Mean of present money values as a double, null when none is present.
 
-    Computed from the exact sum, so it does not depend on partitioning. An aggregate
-    expression.
-    """
-    return (F.sum(money(c)) / F.count(present(c))).cast("double")
+def money_mean(c: Column | str) -> Column:
+    """Aggregate: mean of present money values as a double, null when none is present."""
+    return mean_of_cents(F.sum(cents(c)), F.count(present(c)))
 
 
 def brl_text(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sweetledger.errors import InvalidNumberError
-from sweetledger.functions.money import MONEY_TOTAL, money
+from sweetledger.functions.money import money_total
 from sweetledger.functions.numbers import normalize_br_number, parse_plain_decimal
 from sweetledger.operators.columns import select_required
 from sweetledger.operators.ordering import materialize, with_position
@@ -216,7 +216,7 @@ def margin_analysis(billing: DataFrame, flagged: DataFrame) -> DataFrame:
     revenue = (
         billing.filter(F.col("recipe").isNotNull())
         .groupBy("recipe")
-        .agg(F.coalesce(F.sum(money("revenue")), F.lit(0)).cast(MONEY_TOTAL).alias("revenue"))
+        .agg(money_total("revenue").alias("revenue"))
     )
     costs = flagged.select("recipe", "total_cost")
     joined = revenue.join(costs, "recipe", "left")

@@ -18,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
-from sweetledger.functions.money import MONEY_TOTAL, money, money_mean, money_total, present
+from sweetledger.functions.money import (
+    MONEY_TOTAL,
+    cents,
+    from_cents,
+    mean_of_cents,
+    money_mean,
+    money_sum,
+    money_total,
+    present,
+)
 from sweetledger.operators.ordering import last_rows, materialize, with_position
 
 SALES_POSITION = ["received_at", "sale_id"]
@@ -168,7 +177,7 @@ def sales_period_to_date(sales: DataFrame, as_of: dt.date, value: str = "value")
         inside = F.col("_day") >= F.lit(starts[name])
         aggs += [
             F.count_if(inside).alias(f"{name}_count"),
-            F.sum(F.when(inside, money(value))).alias(f"{name}_sum"),
+            F.sum(F.when(inside, cents(value))).alias(f"{name}_sum"),
             F.count(F.when(inside, present(value))).alias(f"{name}_present"),
         ]
     wide = scoped.agg(*aggs)
@@ -180,8 +189,8 @@ def sales_period_to_date(sales: DataFrame, as_of: dt.date, value: str = "value")
                     F.lit(starts[name]).alias("start_day"),
                     F.lit(as_of).alias("end_day"),
                     F.col(f"{name}_count").alias("sales_count"),
-                    F.coalesce(F.col(f"{name}_sum"), F.lit(0)).cast(MONEY_TOTAL).alias("total_value"),
-                    (F.col(f"{name}_sum") / F.col(f"{name}_present")).cast("double").alias("mean_value"),
+                    from_cents(F.coalesce(F.col(f"{name}_sum"), F.lit(0))).alias("total_value"),
+                    mean_of_cents(F.col(f"{name}_sum"), F.col(f"{name}_present")).alias("mean_value"),
                 )
                 for name in PRESETS
             ]
@@ -322,8 +331,8 @@ def executive_report(sales: DataFrame, goals: DataFrame, month: dt.date, value:
     scoped = sales.filter(between_days(prev_month, next_month - dt.timedelta(days=1)))
     in_month = sale_day() >= F.lit(month)
     totals = scoped.agg(
-        F.coalesce(F.sum(F.when(in_month, money(value))), F.lit(0)).cast(MONEY_TOTAL).alias("total_sales"),
-        F.sum(F.when(~in_month, money(value))).cast(MONEY_TOTAL).alias("_prev"),
+        from_cents(F.coalesce(F.sum(F.when(in_month, cents(value))), F.lit(0))).alias("total_sales"),
+        from_cents(F.sum(F.when(~in_month, cents(value)))).alias("_prev"),
     )
     spark = sales.sparkSession
     one = spark.createDataFrame([(month,)], StructType([StructField("month", DateType())]))
@@ -373,7 +382,7 @@ def pivot_category_month(sales: DataFrame, category: str = "category", value: st
     per = sales.groupBy(
         F.col(category).alias("category"),
         F.date_format(F.trunc(sale_day(), "month"), "yyyy-MM").alias("month"),
-    ).agg(F.sum(money(value)).alias("total"))
+    ).agg(money_sum(value).alias("total"))
     # One row per (category, month): checkpointed so listing the months and pivoting
     # share a single scan of the log.
     per = materialize(per)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sweetledger.functions.money import MONEY_TOTAL, money, present
+from sweetledger.functions.money import cents, from_cents, mean_of_cents, present
 from sweetledger.operators.catalog import distinct_with_null
 from sweetledger.operators.sales import sale_day
 from sweetledger.sources.tables import KeyedTable
@@ -40,7 +40,7 @@ def start_sales_by_day_stream(
     log = _stream(spark, source_dir, schema, files_per_batch)
     agg = log.groupBy(sale_day().alias("day")).agg(
         F.count(F.lit(1)).alias("sales_count"),
-        F.sum(money("value")).alias("_sum"),
+        F.sum(cents("value")).alias("_sum"),
         F.count(present("value")).alias("_present"),
     )
     table = KeyedTable(spark, table_dir, ["day"], buckets=16)
@@ -50,8 +50,8 @@ def start_sales_by_day_stream(
             batch.select(
                 "day",
                 "sales_count",
-                F.coalesce("_sum", F.lit(0)).cast(MONEY_TOTAL).alias("total_value"),
-                (F.col("_sum") / F.col("_present")).cast("double").alias("mean_value"),
+                from_cents(F.coalesce(F.col("_sum"), F.lit(0))).alias("total_value"),
+                mean_of_cents(F.col("_sum"), F.col("_present")).alias("mean_value"),
             ),
             dedupe=False,
         )
@@ -79,7 +79,7 @@ def start_dashboard_kpis_stream(
     table in each batch, so catalogue edits show up at the next batch.
     """
     log = _stream(spark, source_dir, schema, files_per_batch)
-    agg = log.agg(F.count(F.lit(1)).alias("sales"), F.sum(money("value")).alias("_sum"))
+    agg = log.agg(F.count(F.lit(1)).alias("sales"), F.sum(cents("value")).alias("_sum"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         p = products.agg(
@@ -88,7 +88,7 @@ def start_dashboard_kpis_stream(
         row = p.crossJoin(batch).select(
             "products",
             "sales",
-            F.coalesce("_sum", F.lit(0)).cast(MONEY_TOTAL).alias("sales_value"),
+            from_cents(F.coalesce(F.col("_sum"), F.lit(0))).alias("sales_value"),
             "categories",
         )
         row.write.mode("overwrite").parquet(table_dir)
