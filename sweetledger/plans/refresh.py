@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sweetledger.operators.costing import COST_TOTAL, cost_lines
-from sweetledger.operators.ordering import materialize
 from sweetledger.sources.tables import KeyedTable, parquet_exists
 
 _PARTIAL = DecimalType(37, 12)
@@ -36,44 +35,48 @@ def _batch_figures(lines: DataFrame, batch: str) -> DataFrame:
     ).withColumn("b_batch", F.lit(batch))
 
 
-def apply_batch(table: KeyedTable, lines: DataFrame, batch: str) -> None:
-    """Fold one batch of lines into the stored table (safe to repeat)."""
-    new = _batch_figures(lines, batch)
-    if table.exists():
-        new = materialize(new)  # read for the touched buckets and for the join
-        cur = table.read_buckets(table.touched_buckets(new.select("recipe"))).select(
+def _fold(current: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Stored figures of the touched buckets after folding in a batch's figures."""
+    if current is None:
+        return new.select(
             "recipe",
-            F.col("valid_cost").alias("c_cost"),
-            F.col("line_count").alias("c_lines"),
-            F.col("invalid_lines").alias("c_invalid"),
-            F.col("first_row").alias("c_first"),
-            F.col("last_batch").alias("c_batch"),
-        )
-        touched = new.join(cur, "recipe", "left")
-    else:
-        touched = new.select(
-            "*",
-            *[F.lit(None).cast(t).alias(n) for n, t in
-              (("c_cost", _PARTIAL), ("c_lines", "long"), ("c_invalid", "long"), ("c_first", "long"), ("c_batch", "string"))],
+            F.col("b_cost").alias("valid_cost"),
+            F.col("b_lines").alias("line_count"),
+            F.col("b_invalid").alias("invalid_lines"),
+            F.col("b_first").alias("first_row"),
+            F.col("b_batch").alias("last_batch"),
         )
-    done = F.col("c_batch").isNotNull() & (F.col("c_batch") >= F.col("b_batch"))
+    cur = current.select(
+        "recipe",
+        F.col("valid_cost").alias("c_cost"),
+        F.col("line_count").alias("c_lines"),
+        F.col("invalid_lines").alias("c_invalid"),
+        F.col("first_row").alias("c_first"),
+        F.col("last_batch").alias("c_batch"),
+    )
+    both = cur.join(new, "recipe", "full_outer")
+    # Keep the stored row when the batch has nothing for it or was already folded in.
+    keep = F.col("b_batch").isNull() | (F.col("c_batch").isNotNull() & (F.col("c_batch") >= F.col("b_batch")))
     zero = F.lit(0)
 
-    def add(c, b):
-        return F.when(done, F.col(c)).otherwise(F.coalesce(F.col(c), zero) + F.col(b))
+    def add(c: str, b: str, kind=None):
+        z = zero.cast(kind) if kind is not None else zero
+        total = F.coalesce(F.col(c), z) + F.coalesce(F.col(b), z)
+        return F.when(keep, F.col(c)).otherwise(total.cast(kind) if kind is not None else total)
 
-    merged = touched.select(
+    return both.select(
         "recipe",
-        F.when(done, F.col("c_cost"))
-        .otherwise(F.coalesce(F.col("c_cost"), zero.cast(_PARTIAL)) + F.coalesce(F.col("b_cost"), zero.cast(_PARTIAL)))
-        .cast(_PARTIAL)
-        .alias("valid_cost"),
+        add("c_cost", "b_cost", _PARTIAL).alias("valid_cost"),
         add("c_lines", "b_lines").alias("line_count"),
         add("c_invalid", "b_invalid").alias("invalid_lines"),
-        F.when(done, F.col("c_first")).otherwise(F.least("c_first", "b_first")).alias("first_row"),
-        F.when(done, F.col("c_batch")).otherwise(F.col("b_batch")).alias("last_batch"),
+        F.when(keep, F.col("c_first")).otherwise(F.least("c_first", "b_first")).alias("first_row"),
+        F.when(keep, F.col("c_batch")).otherwise(F.col("b_batch")).alias("last_batch"),
     )
-    table.upsert(merged, dedupe=False)
+
+
+def apply_batch(table: KeyedTable, lines: DataFrame, batch: str) -> None:
+    """Fold one batch of lines into the stored table (safe to repeat)."""
+    table.merge(_batch_figures(lines, batch), _fold)
 
 
 def refresh_recipe_cost_table(

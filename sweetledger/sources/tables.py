@@ -13,7 +13,7 @@ that is retried after a failure safe: it replaces rows with the same values agai
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,29 +71,49 @@ class KeyedTable:
         """The stored rows, without the bucket column."""
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
-    def upsert(self, updates: DataFrame, dedupe: bool = True) -> None:
-        """Insert or replace ``updates`` by key.
-
-        With ``dedupe`` one row per key of the update is kept (any one: callers pass
-        updates whose rows for a key are identical or already reduced).
+    def merge(
+        self,
+        updates: DataFrame,
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite the buckets that ``updates`` touches with ``combine(current, updates)``.
+
+        ``current`` holds the stored rows of those buckets (None before the first write)
+        and ``combine`` returns every row those buckets must hold afterwards, keyed as
+        the table. The stored rows are read once and each touched bucket is written once.
         """
-        rows = updates.dropDuplicates(self.key) if dedupe else updates
-        rows = rows.withColumn(BUCKET, self._bucket_of())
-        columns = rows.columns
+        rows = updates.withColumn(BUCKET, self._bucket_of())
         if self.exists():
-            # Read three times below (buckets, keys, rows): checkpoint it once.
+            # Read twice below (bucket list, combine): checkpoint it once.
             rows = materialize(rows)
             touched = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            current = self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-            kept = current.join(rows.select(*self.key), self.key, "left_anti")
-            rows = kept.select(*columns).unionByName(rows)
+            result = combine(self.read_buckets(touched), rows.drop(BUCKET))
+        else:
+            result = combine(None, rows.drop(BUCKET))
         spread = F.pmod(F.xxhash64(*[F.col(k) for k in self.key], F.lit(17)), F.lit(self.files_per_bucket))
         (
-            rows.repartition(F.col(BUCKET), spread)
+            result.withColumn(BUCKET, self._bucket_of())
+            .repartition(F.col(BUCKET), spread)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
+
+    def upsert(self, updates: DataFrame, dedupe: bool = True) -> None:
+        """Insert or replace ``updates`` by key.
+
+        With ``dedupe`` one row per key of the update is kept (any one: callers pass
+        updates whose rows for a key are identical or already reduced).
+        """
+        rows = updates.dropDuplicates(self.key) if dedupe else updates
+
+        def replace(current: DataFrame | None, new: DataFrame) -> DataFrame:
+            if current is None:
+                return new
+            kept = current.join(new.select(*self.key), self.key, "left_anti")
+            return kept.select(*new.columns).unionByName(new)
+
+        self.merge(rows, replace)
