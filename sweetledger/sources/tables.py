@@ -41,8 +41,8 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        buckets: int = 64,
-        files_per_bucket: int = 4,
+        buckets: int = 16,
+        files_per_bucket: int = 2,
     ):
         """``buckets`` sets how finely an upsert can avoid rewriting rows: size it so a
         bucket holds a few GB at most. Each bucket is written by up to
