@@ -6,7 +6,7 @@ import pytest
 
 from sweetledger.errors import InvalidNumberError
 from sweetledger.plans import catalogue, costs, exports, merges, pages, sales
-from tests.oracle import assert_matches
+from tests.duckdb_check import assert_matches
 
 CASES = [
     (costs.cost_per_recipe_flagged, costs.COST_PER_RECIPE_FLAGGED_SQL),
@@ -84,7 +84,7 @@ def test_sales_csv_round_trip(spark, data_dir, out_dir):
 
 
 def test_approx_distinct_within_five_percent(spark, data_dir):
-    from tests.oracle import duck_rows
+    from tests.duckdb_check import duck_rows
 
     path = f"{data_dir}/sf0.01"
     got = catalogue.approx_distinct_counts(spark, path).collect()[0]
@@ -106,7 +106,7 @@ def test_page_cards_cover_every_page(spark, data_dir):
 def test_pivot_cells_equal_long_form(spark, data_dir, folder):
     from pyspark.sql import functions as F
 
-    from tests.oracle import canon, duck_rows
+    from tests.duckdb_check import canon, duck_rows
 
     path = f"{data_dir}/{folder}"
     wide = sales.pivot_category_month(spark, path)
@@ -120,7 +120,7 @@ def test_pivot_cells_equal_long_form(spark, data_dir, folder):
 
 
 def test_full_refresh_writes_what_each_job_returns(spark, data_dir, out_dir):
-    from tests.oracle import canon
+    from tests.duckdb_check import canon
 
     path = f"{data_dir}/odd"
     report = {r["report"]: r for r in pages.refresh_page_reports(spark, path, f"{out_dir}/pages").collect()}

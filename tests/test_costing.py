@@ -71,6 +71,7 @@ def test_padding_and_exponent_parse(spark):
     assert as_dict(costing.cost_per_recipe(df)) == {"a": Decimal(1500)}
 
 
+# Made-up malformed cells.
 @pytest.mark.parametrize("bad", ["", "1,5", "R$ 3,50", None, "NaN", "Infinity", "12 un", "1_000", "1e20"])
 def test_invalid_cells_fail_naming_first_recipe(spark, bad):
     df = lines(spark, [(5, "late", "x", "1"), (2, "b", bad, "1"), (1, "ok", "1", "1")])

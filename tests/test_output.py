@@ -57,6 +57,7 @@ def test_csv_round_trip_and_quarantine(spark, out_dir):
     assert got[1][1] == 'multi\nline, "quoted"' and got[2][1] is None
     assert got[1][0].replace(tzinfo=None) == at.replace(tzinfo=None)
     assert rejects.count() == 0
+    # A made-up file with one line that deliberately does not fit the schema.
     with open(f"{out_dir}/bad.csv", "w") as fh:
         fh.write("id,at,note\n1,2024-01-02T03:04:05.000000Z,a\nnot-a-number,x,b\n")
     rows, rejects = import_csv(spark, f"{out_dir}/bad.csv", schema, f"{out_dir}/t2")

@@ -42,6 +42,7 @@ def python_brazilian(cell):
 
 
 def random_cells(n: int, seed: int = 7):
+    """Made-up cells: well-formed numbers, padded ones and deliberately malformed text."""
     rng = random.Random(seed)
     alphabet = "0123456789" * 3 + "+-.,eE R$ax\t"
     cells = [None, "", " ", "NaN", "Infinity", "-Infinity", "1e20", "999999999999.9999995", "1_000",
