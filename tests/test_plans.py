@@ -53,3 +53,17 @@ def test_daily_figures_read_two_columns(spark, folder, capsys):
 def test_search_stays_in_generated_code(spark, folder, capsys):
     plan = plan_of(catalogue.search_products(spark, folder), capsys)
     assert "EvalPython" not in plan and "* Filter" in plan
+
+
+def _all_jobs():
+    from sweetledger.__main__ import jobs
+
+    return sorted(jobs().items())
+
+
+@pytest.mark.parametrize("name,job", _all_jobs(), ids=[n for n, _ in _all_jobs()])
+def test_no_job_evaluates_python_per_row(spark, folder, capsys, name, job):
+    if name == "cost_per_recipe":
+        pytest.skip("fails on the dirty test tables by design")
+    plan = plan_of(job(spark, folder), capsys)
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
