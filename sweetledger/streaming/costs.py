@@ -1,4 +1,15 @@
-"""Recipe costs kept current while cost lines stream in."""
+"""Recipe costs kept current while cost lines stream in.
+
+One streaming query reads the cost lines. Each micro-batch is persisted and used twice:
+its invalid lines are written to the quarantine table under the batch's id, and its
+per-recipe figures are folded into the stored cost table (see
+``sweetledger.plans.refresh``), touching only the buckets of the recipes it holds.
+
+Both writes are safe to repeat: Spark replays an unfinished micro-batch with the same id
+and the same lines after a restart, the quarantine partition of that id is overwritten,
+and stored rows that already hold the batch keep their figures. So the source is read
+once per batch and no line is lost or counted twice.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sweetledger.operators.costing import COST_TOTAL, cost_line_rejects, cost_lines
-from sweetledger.sources.tables import KeyedTable
+from sweetledger.operators.costing import cost_line_rejects
+from sweetledger.plans.refresh import apply_batch, stored_costs
+from sweetledger.sources.tables import KeyedTable, parquet_exists
 
 FLAGGED_COLUMNS = ("recipe", "total_cost", "line_count", "invalid_lines", "first_row")
 
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-
-
 def start_recipe_cost_stream(
     spark: SparkSession,
     source_dir: str,
@@ -27,70 +35,42 @@ def start_recipe_cost_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     interval: str = "30 seconds",
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Start the cost stream over Parquet files of cost lines arriving in ``source_dir``.
 
-    * Costs: per recipe, a stateful aggregate of line count, invalid lines, first row and
-      the exact sum of valid line costs; each micro-batch upserts the recipes it changed
-      into the keyed table at ``table_dir`` (columns as ``cost_per_recipe_flagged``).
-    * Quarantine (optional): invalid lines appended to a Parquet file sink, which commits
-      each batch exactly once.
-
+    The stored table at ``table_dir`` ends equal to ``cost_per_recipe_flagged`` over
+    every line read; invalid lines go to ``quarantine_dir`` (partitioned by ``batch``).
     Progress lives under ``checkpoint_dir``; starting again with the same folders resumes
-    after the last committed batch. Returns the started queries.
+    after the last committed batch.
     """
-    def lines():
-        return (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir)
-        )
-
-    c = cost_lines(lines())
-    invalid = ~(F.col("qty_ok") & F.col("unit_price_ok"))
-    agg = (
-        c.filter(F.col("recipe").isNotNull())
-        .groupBy("recipe")
-        .agg(
-            F.sum("line_cost").alias("valid_cost"),
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_if(invalid).alias("invalid_lines"),
-            F.min("row_no").alias("first_row"),
-        )
-    )
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     table = KeyedTable(spark, table_dir, ["recipe"])
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "recipe",
-            F.when(F.col("invalid_lines") == 0, F.col("valid_cost")).cast(COST_TOTAL).alias("total_cost"),
-            "line_count",
-            "invalid_lines",
-            "first_row",
-        )
-        table.upsert(changed, dedupe=False)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if quarantine_dir:
+                (
+                    cost_line_rejects(batch)
+                    .withColumn("batch", F.lit(batch_id))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch")
+                    .parquet(quarantine_dir)
+                )
+            apply_batch(table, batch, f"{batch_id:012d}")
+        finally:
+            batch.unpersist()
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option(
-        "checkpointLocation", f"{checkpoint_dir}/costs"
-    )
-    started = [_trigger(writer, available_now, interval).start()]
-    if quarantine_dir:
-        rejects = cost_line_rejects(lines())
-        q = (
-            rejects.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", quarantine_dir)
-            .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        )
-        started.append(_trigger(q, available_now, interval).start())
-    return started
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def read_recipe_costs(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored cost table (empty frame if nothing was written yet)."""
-    table = KeyedTable(spark, table_dir, ["recipe"])
-    if not table.exists():
+    if not parquet_exists(spark, table_dir):
         return spark.createDataFrame(
             [], "recipe string, total_cost decimal(38,12), line_count bigint, invalid_lines bigint, first_row bigint"
         )
-    return table.read().select(*FLAGGED_COLUMNS)
+    return stored_costs(spark, table_dir)

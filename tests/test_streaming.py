@@ -31,11 +31,9 @@ def test_cost_stream_restarts_without_loss_or_double_count(spark, tmp_path):
     src, table, ckpt, quarantine = (str(tmp_path / n) for n in ("src", "table", "ckpt", "q"))
     _feed(lines, src, 1, 20)
     _feed(lines, src, 20, 35)
-    for q in start_recipe_cost_stream(spark, src, lines.schema, table, ckpt, quarantine):
-        q.awaitTermination()
+    start_recipe_cost_stream(spark, src, lines.schema, table, ckpt, quarantine).awaitTermination()
     _feed(lines, src, 35, 61)
-    for q in start_recipe_cost_stream(spark, src, lines.schema, table, ckpt, quarantine):
-        q.awaitTermination()
+    start_recipe_cost_stream(spark, src, lines.schema, table, ckpt, quarantine).awaitTermination()
     assert _sorted(read_recipe_costs(spark, table)) == _sorted(cost_per_recipe_flagged(lines))
     bad = lines.filter(F.col("recipe").isNotNull() & (F.col("unit_price") == "bad")).count()
     assert spark.read.parquet(quarantine).count() == bad
