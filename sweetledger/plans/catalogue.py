@@ -157,13 +157,20 @@ def search_products(spark: SparkSession, workbook_dir: str, pattern: str = PRODU
 def approx_distinct_counts(spark: SparkSession, workbook_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct recipes, products sold and categories.
 
-    Each estimate is a mergeable sketch: partial sketches per task, merged after one
-    small shuffle, so the cost is one pass and constant memory per key space.
+    The three columns are tagged and unioned into one aggregation, so all three sketches
+    are built in one stage: partial sketches per task, merged after a shuffle of one row
+    per tag and task. Memory is constant per sketch whatever the data size; with a 1%
+    relative standard error the estimates stay well inside 5% of the exact counts.
     """
     wb = Workbook(spark, workbook_dir)
-    recipes = wb.table("recipe_lines").agg(F.approx_count_distinct("recipe", rsd).alias("recipes"))
-    sold = wb.table("daily_sales").agg(F.approx_count_distinct("product_id", rsd).alias("products_sold"))
-    cats = wb.table("products").agg(F.approx_count_distinct("category", rsd).alias("categories"))
-    return recipes.crossJoin(sold).crossJoin(cats).select(
-        *[F.col(c).cast("double").alias(c) for c in ("recipes", "products_sold", "categories")]
+    values = (
+        wb.table("recipe_lines").select(F.lit(0).alias("t"), F.col("recipe").alias("v"))
+        .unionByName(wb.table("daily_sales").select(F.lit(1).alias("t"), F.col("product_id").cast("string").alias("v")))
+        .unionByName(wb.table("products").select(F.lit(2).alias("t"), F.col("category").alias("v")))
+    )
+    sketches = values.groupBy("t").agg(F.approx_count_distinct("v", rsd).alias("n"))
+    names = ("recipes", "products_sold", "categories")
+    return sketches.agg(
+        *[F.coalesce(F.max(F.when(F.col("t") == i, F.col("n"))), F.lit(0)).cast("double").alias(n)
+          for i, n in enumerate(names)]
     )
