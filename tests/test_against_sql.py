@@ -124,7 +124,9 @@ def test_full_refresh_writes_what_each_job_returns(spark, data_dir, out_dir):
 
     path = f"{data_dir}/odd"
     report = {r["report"]: r for r in pages.refresh_page_reports(spark, path, f"{out_dir}/pages").collect()}
-    assert len(report) == 12
+    assert len(report) == 15
+    sales_rows = spark.read.parquet(f"{path}/daily_sales.parquet").count()
+    assert report["daily_sales.csv"]["rows"] == sales_rows
     for name, job in [("page_cards", pages.page_cards), ("cost_per_recipe", costs.cost_per_recipe_flagged),
                       ("recipe_cost_report", costs.recipe_cost_report), ("sales_series", sales.sales_series)]:
         written = spark.read.parquet(report[name]["path"])
