@@ -101,9 +101,15 @@ def refresh_recipe_cost_table(
     return stored_costs(spark, table_dir)
 
 
+FLAGGED_SCHEMA = "recipe string, total_cost decimal(38,12), line_count bigint, invalid_lines bigint, first_row bigint"
+
+
 def stored_costs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored table in the shape of ``cost_per_recipe_flagged``."""
-    return KeyedTable(spark, table_dir, ["recipe"]).read().select(
+    """The stored table in the shape of ``cost_per_recipe_flagged`` (empty before any batch)."""
+    table = KeyedTable(spark, table_dir, ["recipe"])
+    if not table.exists():
+        return spark.createDataFrame([], FLAGGED_SCHEMA)
+    return table.read().select(
         "recipe",
         F.when(F.col("invalid_lines") == 0, F.col("valid_cost")).cast(COST_TOTAL).alias("total_cost"),
         "line_count",

@@ -20,10 +20,7 @@ from pyspark.sql.types import StructType
 
 from sweetledger.operators.costing import cost_line_rejects
 from sweetledger.plans.refresh import apply_batch, stored_costs
-from sweetledger.sources.tables import KeyedTable, parquet_exists
-
-FLAGGED_COLUMNS = ("recipe", "total_cost", "line_count", "invalid_lines", "first_row")
-
+from sweetledger.sources.tables import KeyedTable
 
 def start_recipe_cost_stream(
     spark: SparkSession,
@@ -68,9 +65,5 @@ def start_recipe_cost_stream(
 
 
 def read_recipe_costs(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored cost table (empty frame if nothing was written yet)."""
-    if not parquet_exists(spark, table_dir):
-        return spark.createDataFrame(
-            [], "recipe string, total_cost decimal(38,12), line_count bigint, invalid_lines bigint, first_row bigint"
-        )
+    """The stored cost table (empty before the first batch)."""
     return stored_costs(spark, table_dir)

@@ -100,6 +100,10 @@ def start_dashboard_kpis_stream(
 
 
 def read_sales_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
-    return KeyedTable(spark, table_dir, ["day"]).read().select(
-        "day", "sales_count", "total_value", "mean_value"
-    )
+    """The stored daily figures (empty before the first batch)."""
+    table = KeyedTable(spark, table_dir, ["day"])
+    if not table.exists():
+        return spark.createDataFrame(
+            [], "day date, sales_count bigint, total_value decimal(38,2), mean_value double"
+        )
+    return table.read().select("day", "sales_count", "total_value", "mean_value")

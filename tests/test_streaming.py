@@ -69,3 +69,9 @@ def test_sales_stream_counts_late_rows_on_their_sale_day(spark, tmp_path):
     log.filter("sale_id = 3").coalesce(1).write.mode("append").parquet(src)
     start_sales_by_day_stream(spark, src, log.schema, table, ckpt).awaitTermination()
     assert _sorted(read_sales_by_day(spark, table)) == _sorted(sales_by_day(log))
+
+
+def test_stored_tables_are_empty_before_any_batch(spark, tmp_path):
+    assert refresh_recipe_cost_table(spark, [], str(tmp_path / "t")).count() == 0
+    assert read_recipe_costs(spark, str(tmp_path / "none")).count() == 0
+    assert read_sales_by_day(spark, str(tmp_path / "none")).count() == 0
