@@ -92,7 +92,8 @@ def refresh_recipe_cost_table(
     progress = f"{table_dir}/_progress"
     applied = set()
     if parquet_exists(spark, progress):
-        applied = {r["batch"] for r in spark.read.parquet(progress).collect()}
+        done = spark.read.parquet(progress).filter(F.col("batch").isin(names))
+        applied = {r["batch"] for r in done.collect()}  # at most the batches offered
     for path, name in zip(batches, names):
         if name in applied:
             continue
