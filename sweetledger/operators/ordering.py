@@ -83,10 +83,16 @@ def first_seen(df: DataFrame, key: str, position: str) -> DataFrame:
 def last_rows(df: DataFrame, order: Sequence[str], n: int = 5, name: str = "pos") -> DataFrame:
     """The last ``n`` rows in ``order``, numbered 1..n in ascending order.
 
-    Planned as a distributed top-k (``TakeOrderedAndProject``); the window only sees the
-    n kept rows.
+    Two passes keep wide tables cheap: a top-``n`` over the order columns alone (only
+    those columns are read) finds the n-th key, then the full rows are fetched with a
+    filter ``order[0] >= that key``, which reaches the Parquet scan and skips the row
+    groups before it. The window only sees the n kept rows.
     """
-    tail = df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
+    desc = [F.col(c).desc() for c in order]
+    keys = df.select(*order).orderBy(*desc).limit(n).collect()  # at most n rows
+    first = keys[-1][order[0]] if keys else None
+    candidates = df.filter(F.col(order[0]) >= F.lit(first)) if first is not None else df
+    tail = candidates.orderBy(*desc).limit(n)
     w = Window.orderBy(*[F.col(c) for c in order])
     return tail.withColumn(name, F.row_number().over(w)).select(name, *df.columns)
 
