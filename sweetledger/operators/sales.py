@@ -50,9 +50,27 @@ def between_days(start: dt.date, end: dt.date, ts: str = "sold_at") -> Column:
     return (F.col(ts) >= F.lit(utc_start_of(start))) & (F.col(ts) < F.lit(upper))
 
 
+#: Partition column of a sales log stored by sale month ('yyyy-MM'), when present.
+SALE_MONTH = "sale_month"
+
+
+def scope_to_days(sales: DataFrame, start: dt.date, end: dt.date, ts: str = "sold_at") -> DataFrame:
+    """The rows whose sale day lies in [start, end], read as little as possible.
+
+    The timestamp range reaches the Parquet scan (row groups outside it are skipped).
+    When the log is stored partitioned by ``sale_month`` the month range also prunes
+    whole folders; the partition column is then dropped, so rows come back unchanged.
+    """
+    scoped = sales.filter(between_days(start, end, ts))
+    if SALE_MONTH in sales.columns:
+        months = F.col(SALE_MONTH).between(start.strftime("%Y-%m"), end.strftime("%Y-%m"))
+        scoped = scoped.filter(months).drop(SALE_MONTH)
+    return scoped
+
+
 def sales_in_date_range(sales: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Sales rows whose sale day lies in the closed range [start, end]; rows unchanged."""
-    return sales.filter(between_days(start, end))
+    return scope_to_days(sales, start, end)
 
 
 def _figures(value: str = "value") -> list[Column]:
@@ -171,7 +189,7 @@ def sales_period_to_date(sales: DataFrame, as_of: dt.date, value: str = "value")
     starts = period_starts(as_of)
     widest = min(starts.values())
     day = sale_day()
-    scoped = sales.filter(between_days(widest, as_of)).withColumn("_day", day)
+    scoped = scope_to_days(sales, widest, as_of).withColumn("_day", day)
     aggs = []
     for name in PRESETS:
         inside = F.col("_day") >= F.lit(starts[name])
@@ -328,7 +346,7 @@ def executive_report(sales: DataFrame, goals: DataFrame, month: dt.date, value:
     month = month.replace(day=1)
     prev_month = (month - dt.timedelta(days=1)).replace(day=1)
     next_month = (month + dt.timedelta(days=32)).replace(day=1)
-    scoped = sales.filter(between_days(prev_month, next_month - dt.timedelta(days=1)))
+    scoped = scope_to_days(sales, prev_month, next_month - dt.timedelta(days=1))
     in_month = sale_day() >= F.lit(month)
     totals = scoped.agg(
         from_cents(F.coalesce(F.sum(F.when(in_month, cents(value))), F.lit(0))).alias("total_sales"),

@@ -197,12 +197,14 @@ def sales_in_date_range(
     spark: SparkSession, workbook_dir: str, start: dt.date = RANGE_START, end: dt.date = RANGE_END
 ) -> DataFrame:
     """Sales rows whose sale day lies in [start, end]."""
-    return sales.sales_in_date_range(_sales(spark, workbook_dir), start, end)
+    log = Workbook(spark, workbook_dir).table("daily_sales", keep_partitions=True)
+    return sales.sales_in_date_range(log, start, end)
 
 
 def sales_period_to_date(spark: SparkSession, workbook_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Today, week, month and year to date at ``as_of``."""
-    return sales.sales_period_to_date(_sales(spark, workbook_dir), as_of)
+    log = Workbook(spark, workbook_dir).table("daily_sales", keep_partitions=True)
+    return sales.sales_period_to_date(log, as_of)
 
 
 def sales_by_day(spark: SparkSession, workbook_dir: str) -> DataFrame:
@@ -238,7 +240,8 @@ def sales_forecast(spark: SparkSession, workbook_dir: str, horizon: int = 3) ->
 def executive_report(spark: SparkSession, workbook_dir: str, month: dt.date = REPORT_MONTH) -> DataFrame:
     """One month's total, growth and goal attainment."""
     wb = Workbook(spark, workbook_dir)
-    return sales.executive_report(wb.table("daily_sales"), wb.table("monthly_goals"), month)
+    log = wb.table("daily_sales", keep_partitions=True)
+    return sales.executive_report(log, wb.table("monthly_goals"), month)
 
 
 def goal_attainment_by_month(spark: SparkSession, workbook_dir: str) -> DataFrame:

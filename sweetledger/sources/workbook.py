@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sweetledger.errors import DataSourceError
 
@@ -41,6 +42,28 @@ POSITION: dict[str, list[str]] = {
     "monthly_goals": ["month"],
 }
 
+#: Optional storage partitioning of large tabs: (partition column, how to derive it).
+#: The sales log can be stored by UTC sale month, 'yyyy-MM'.
+PARTITIONING: dict[str, tuple[str, str]] = {
+    "daily_sales": ("sale_month", "date_format(date_from_unix_date(CAST(floor(unix_micros(sold_at) / 86400000000) AS INT)), 'yyyy-MM')"),
+}
+
+
+def write_partitioned_tab(df: DataFrame, path: str, name: str) -> str:
+    """Store tab ``name`` partitioned as in ``PARTITIONING``, rows sorted by position
+    inside each partition so Parquet statistics make range filters skip row groups."""
+    column, expression = PARTITIONING[name]
+    (
+        df.withColumn(column, F.expr(expression))
+        .repartition(column)
+        .sortWithinPartitions(*POSITION[name])
+        .write.mode("errorifexists")
+        .partitionBy(column)
+        .parquet(path)
+    )
+    return path
+
+
 #: Setting naming the shared folder where jobs write their results.
 OUTPUT_DIR_SETTING = "spark.sweetledger.output.dir"
 
@@ -56,12 +79,21 @@ class Workbook:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.fmt}"
 
-    def table(self, name: str) -> DataFrame:
-        """Load tab ``name``; any failure to resolve it raises ``DataSourceError``."""
+    def table(self, name: str, keep_partitions: bool = False) -> DataFrame:
+        """Load tab ``name``; any failure to resolve it raises ``DataSourceError``.
+
+        A tab stored partitioned (see ``write_partitioned_tab``) has its partition column
+        dropped, so every tab reads with its own columns, unless ``keep_partitions``: jobs
+        that filter by date keep it to prune folders.
+        """
         try:
-            return self.spark.read.format(self.fmt).load(self.path(name))
+            df = self.spark.read.format(self.fmt).load(self.path(name))
         except AnalysisException as exc:
             raise DataSourceError(f"cannot read table '{name}': {exc}") from exc
+        part = PARTITIONING.get(name)
+        if part and not keep_partitions and part[0] in df.columns:
+            df = df.drop(part[0])
+        return df
 
     def try_table(self, name: str) -> DataFrame | None:
         """Load tab ``name``, or None when it cannot be resolved."""
