@@ -1,13 +1,15 @@
 """Sales-log figures: totals, periods, trends, forecasts and goals.
 
 A sale's value is column ``value``; null and NaN are missing and skipped by sums and
-means. Every row counts, re-delivered copies included. Totals are exact decimals (see
-``sweetledger.functions.money``). The sale day is the UTC calendar date of ``sold_at``,
-whatever the session time zone; ``received_at`` does not move a sale to another day.
+means. Every row counts, re-delivered copies included. Totals are exact: values are summed
+as whole cents and returned as ``decimal(38,2)`` (see ``sweetledger.functions.money``).
+The sale day is the UTC calendar date of ``sold_at``, whatever the session time zone;
+``received_at`` does not move a sale to another day.
 
 Date filters compare ``sold_at`` with UTC instants, so they reach the Parquet scan as
-pushed filters. Everything that orders periods works on per-period aggregates joined to
-themselves, never on a window over raw rows.
+pushed filters. Reports that relate periods (previous month, trailing days) fan each
+per-period total out to the periods that need it and regroup, so the log is scanned once
+and no window ever spans raw rows.
 """
 
 from __future__ import annotations
