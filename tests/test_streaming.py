@@ -75,3 +75,23 @@ def test_stored_tables_are_empty_before_any_batch(spark, tmp_path):
     assert refresh_recipe_cost_table(spark, [], str(tmp_path / "t")).count() == 0
     assert read_recipe_costs(spark, str(tmp_path / "none")).count() == 0
     assert read_sales_by_day(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_dashboard_stream_restarts_and_matches_batch(spark, tmp_path):
+    import datetime as dt
+
+    from sweetledger.operators.reports import dashboard_kpis
+    from sweetledger.streaming.sales import start_dashboard_kpis_stream
+
+    utc = dt.timezone.utc
+    schema = "sale_id long, sold_at timestamp, received_at timestamp, value double"
+    rows = [(i, dt.datetime(2024, 1, 1 + i % 20, tzinfo=utc), dt.datetime(2024, 2, 1, tzinfo=utc),
+             float("nan") if i % 7 == 0 else i * 1.25) for i in range(40)]
+    log = spark.createDataFrame(rows, schema)
+    products = spark.createDataFrame([(1, "a"), (2, None), (3, "")], "product_id long, category string")
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    log.filter("sale_id < 25").coalesce(1).write.parquet(src)
+    start_dashboard_kpis_stream(spark, src, log.schema, products, table, ckpt).awaitTermination()
+    log.filter("sale_id >= 25").coalesce(1).write.mode("append").parquet(src)
+    start_dashboard_kpis_stream(spark, src, log.schema, products, table, ckpt).awaitTermination()
+    assert _sorted(spark.read.parquet(table)) == _sorted(dashboard_kpis(products, log))
