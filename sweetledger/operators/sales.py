@@ -36,9 +36,10 @@ SALES_POSITION = ["received_at", "sale_id"]
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def sale_day(ts: str = "sold_at") -> Column:
+def sale_day(ts: Column | str = "sold_at") -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / _MICROS_PER_DAY).cast("int"))
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / _MICROS_PER_DAY).cast("int"))
 
 
 def utc_start_of(day: dt.date) -> dt.datetime:

@@ -95,3 +95,27 @@ def test_dashboard_stream_restarts_and_matches_batch(spark, tmp_path):
     log.filter("sale_id >= 25").coalesce(1).write.mode("append").parquet(src)
     start_dashboard_kpis_stream(spark, src, log.schema, products, table, ckpt).awaitTermination()
     assert _sorted(spark.read.parquet(table)) == _sorted(dashboard_kpis(products, log))
+
+
+def test_sales_stream_with_a_late_limit(spark, tmp_path):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    schema = "sale_id long, sold_at timestamp, received_at timestamp, value double"
+
+    def row(i, sold, got, v):
+        return (i, dt.datetime(*sold, tzinfo=utc), dt.datetime(*got, tzinfo=utc), v)
+
+    first = [row(1, (2024, 3, 1, 10), (2024, 3, 1, 11), 5.0), row(2, (2024, 2, 28, 23, 30), (2024, 3, 1, 12), 2.5)]
+    late = [row(3, (2024, 1, 5, 9), (2024, 3, 2), 7.0), row(4, (2024, 2, 25, 9), (2024, 3, 2), 1.0)]
+    for limit, expect_days in (("3650 days", 4), ("10 days", 3)):
+        base = tmp_path / limit.replace(" ", "_")
+        src, table, ckpt = (str(base / n) for n in ("src", "table", "ckpt"))
+        spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
+        start_sales_by_day_stream(spark, src, spark.read.parquet(src).schema, table, ckpt, late_limit=limit).awaitTermination()
+        spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
+        start_sales_by_day_stream(spark, src, spark.read.parquet(src).schema, table, ckpt, late_limit=limit).awaitTermination()
+        days = {r["day"]: r["sales_count"] for r in read_sales_by_day(spark, table).collect()}
+        assert len(days) == expect_days
+        assert days[dt.date(2024, 2, 28)] == 1 and days[dt.date(2024, 2, 25)] == 1
+        assert (dt.date(2024, 1, 5) in days) == (limit == "3650 days")
