@@ -176,3 +176,11 @@ def category_summary_reconciliation(summary: DataFrame, products: DataFrame) ->
         "mean_price",
         (F.col("typed_count") - F.coalesce("product_count", F.lit(0))).alias("count_diff"),
     )
+
+
+def raw_material_units(items: DataFrame, unit: str = "unit", price: str = "price") -> DataFrame:
+    """Per unit text as typed (null its own group; no conversion between units): items and
+    mean purchase price over present prices."""
+    return items.groupBy(F.col(unit).alias("unit")).agg(
+        F.count(F.lit(1)).alias("items"), F.avg(present(price)).alias("mean_price")
+    )

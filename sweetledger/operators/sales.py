@@ -449,3 +449,13 @@ def category_mismatch(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("till_category", "catalogue_category")
         .agg(F.sum("n").alias("sales_count"))
     )
+
+
+def billing_by_month(billing: DataFrame) -> DataFrame:
+    """Invoices per UTC calendar month of ``billed_at``: month, invoices, units (sum of
+    qty) and revenue (exact sum of present revenue, credit notes included, 0 when none)."""
+    return billing.groupBy(F.trunc(sale_day("billed_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("qty").alias("units"),
+        money_total("revenue").alias("revenue"),
+    )

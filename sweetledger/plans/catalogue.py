@@ -77,6 +77,11 @@ WHERE coalesce(regexp_matches(CAST(product_id AS VARCHAR), 'Maracujá|Pistache')
    OR coalesce(regexp_matches(category, 'Maracujá|Pistache'), false)
 """
 
+RAW_MATERIAL_UNITS_SQL = """
+SELECT unit, count(*) AS items, avg(CASE WHEN NOT isnan(price) THEN price END) AS mean_price
+FROM raw_materials GROUP BY unit
+"""
+
 APPROX_DISTINCT_COUNTS_SQL = """
 SELECT CAST((SELECT count(DISTINCT recipe) FROM recipe_lines) AS DOUBLE) AS recipes,
        CAST((SELECT count(DISTINCT product_id) FROM daily_sales) AS DOUBLE) AS products_sold,
@@ -137,6 +142,11 @@ def raw_material_stats(spark: SparkSession, workbook_dir: str) -> DataFrame:
     return catalog.raw_material_stats(Workbook(spark, workbook_dir).table("raw_materials"))
 
 
+def raw_material_units(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Raw materials per unit as typed: item count and mean purchase price."""
+    return catalog.raw_material_units(Workbook(spark, workbook_dir).table("raw_materials"))
+
+
 def category_distribution_products(spark: SparkSession, workbook_dir: str) -> DataFrame:
     """Product count, mean price and share of products per category."""
     return catalog.category_distribution_products(_products(spark, workbook_dir))

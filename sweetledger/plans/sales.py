@@ -169,6 +169,15 @@ FROM daily_sales GROUP BY 1, 2
 """
 
 
+BILLING_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', CAST(billed_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       count(*) AS invoices, sum(qty) AS units,
+       CAST(coalesce(sum(CAST(CASE WHEN NOT isnan(revenue) THEN revenue END AS DECIMAL(18,2))), 0)
+            AS DECIMAL(38,2)) AS revenue
+FROM billing GROUP BY 1
+"""
+
+
 def _sales(spark: SparkSession, workbook_dir: str) -> DataFrame:
     return Workbook(spark, workbook_dir).table("daily_sales")
 
@@ -287,3 +296,8 @@ def category_mismatch(spark: SparkSession, workbook_dir: str) -> DataFrame:
     """Sales whose till category differs from the catalogue's, by category pair."""
     wb = Workbook(spark, workbook_dir)
     return sales.category_mismatch(wb.table("daily_sales"), wb.table("products"))
+
+
+def billing_by_month(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Invoices, units and exact billed revenue per calendar month."""
+    return sales.billing_by_month(Workbook(spark, workbook_dir).table("billing"))

@@ -52,6 +52,8 @@ CASES = [
     (sales.sales_by_channel, sales.SALES_BY_CHANNEL_SQL),
     (sales.top_products, sales.TOP_PRODUCTS_SQL),
     (sales.category_mismatch, sales.CATEGORY_MISMATCH_SQL),
+    (sales.billing_by_month, sales.BILLING_BY_MONTH_SQL),
+    (catalogue.raw_material_units, catalogue.RAW_MATERIAL_UNITS_SQL),
     (exports.export_raw_materials, exports.EXPORT_RAW_MATERIALS_SQL),
     (exports.export_sales, exports.EXPORT_SALES_SQL),
     (exports.export_daily_summary, exports.EXPORT_DAILY_SUMMARY_SQL),
