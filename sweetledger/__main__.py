@@ -1,8 +1,11 @@
 """Run one job over a workbook folder and write its result.
 
     python -m sweetledger JOB WORKBOOK_DIR OUTPUT_DIR [--format parquet|csv|json] [--show N]
+                          [--param NAME=VALUE ...]
 
 JOB is any job in ``sweetledger.plans`` (``python -m sweetledger --list`` lists them).
+``--param`` sets a job parameter, read by the type of its default: dates as YYYY-MM-DD,
+numbers, and lists as comma-separated text (e.g. ``--param selected=Trufas,Bolos``).
 The session comes from ``SparkSession.builder`` (configure it with spark-submit or
 spark-defaults); the session time zone is pinned to UTC.
 """
@@ -10,6 +13,7 @@ spark-defaults); the session time zone is pinned to UTC.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -30,6 +34,30 @@ def jobs() -> dict:
     return found
 
 
+def parse_params(fn, pairs: list[str]) -> dict:
+    """Job keyword arguments from NAME=VALUE pairs, typed by each parameter's default."""
+    params = inspect.signature(fn).parameters
+    out = {}
+    for pair in pairs:
+        name, _, text = pair.partition("=")
+        if name not in params or name in ("spark", "workbook_dir"):
+            raise SystemExit(f"{fn.__name__} has no parameter {name!r}")
+        default = params[name].default
+        if isinstance(default, dt.date):
+            out[name] = dt.date.fromisoformat(text)
+        elif isinstance(default, bool):
+            out[name] = text.lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            out[name] = int(text)
+        elif isinstance(default, float):
+            out[name] = float(text)
+        elif isinstance(default, (list, tuple)):
+            out[name] = [v for v in text.split(",")] if text else []
+        else:
+            out[name] = text
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sweetledger", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -38,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=0, help="also print the first N rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--param", action="append", default=[], help="job parameter NAME=VALUE")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -51,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"sweetledger-{args.job}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    result = registry[args.job](spark, args.workbook_dir)
+    job = registry[args.job]
+    result = job(spark, args.workbook_dir, **parse_params(job, args.param))
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         from sweetledger.sources.csv_files import CSV_WRITE_OPTIONS
