@@ -68,17 +68,31 @@ def write_partitioned_tab(df: DataFrame, path: str, name: str) -> str:
 OUTPUT_DIR_SETTING = "spark.sweetledger.output.dir"
 
 
+#: Prefix of a workbook location that names a catalog database instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
+
 class Workbook:
-    """A folder of tab datasets, read with ``spark.read``."""
+    """The workbook's tabs: datasets in a folder, or tables of a catalog database.
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    ``location`` is a folder holding ``<name>.parquet`` per tab, or ``catalog:<database>``
+    to read each tab with ``spark.table("<database>.<name>")``.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = location.rstrip("/")
         self.fmt = fmt
+        self.database = location[len(CATALOG_PREFIX):] if location.startswith(CATALOG_PREFIX) else None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.fmt}"
 
+    def _load(self, name: str) -> DataFrame:
+        if self.database is not None:
+            return self.spark.table(f"{self.database}.{name}")
+        return self.spark.read.format(self.fmt).load(self.path(name))
+
     def table(self, name: str, keep_partitions: bool = False) -> DataFrame:
         """Load tab ``name``; any failure to resolve it raises ``DataSourceError``.
 
@@ -87,7 +101,7 @@ class Workbook:
         that filter by date keep it to prune folders.
         """
         try:
-            df = self.spark.read.format(self.fmt).load(self.path(name))
+            df = self._load(name)
         except AnalysisException as exc:
             raise DataSourceError(f"cannot read table '{name}': {exc}") from exc
         part = PARTITIONING.get(name)

@@ -24,3 +24,14 @@ def test_date_jobs_prune_months_and_return_the_same_rows(spark, data_dir, tmp_pa
     sales.sales_in_date_range(spark, stored).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: \[[^\]]*sale_month", plan)
+
+
+def test_tabs_can_come_from_the_catalog(spark, data_dir):
+    from sweetledger.plans import catalogue, costs
+
+    folder = f"{data_dir}/sf0.001"
+    for name in ("products", "recipe_lines"):
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    for job in (catalogue.category_counts, costs.cost_per_recipe_flagged):
+        got = canon(tuple(r) for r in job(spark, "catalog:global_temp").collect())
+        assert got == canon(tuple(r) for r in job(spark, folder).collect())
