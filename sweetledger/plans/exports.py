@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -56,11 +57,14 @@ def in_stored_order(table: DataFrame, order: list[str]) -> tuple[DataFrame, list
     """``table`` with storage-order columns added, and the sort keys: the tab's position
     columns, then file and row index, so rows that tie on position keep the order in
     which they are stored."""
-    tagged = table.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_index"),
-    )
+    try:
+        tagged = table.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_index"),
+        )
+    except AnalysisException:  # not a file source: position columns alone
+        tagged = table.select("*", F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("_index"))
     return tagged, [*order, "_file", "_index"]
 
 
