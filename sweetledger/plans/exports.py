@@ -113,6 +113,8 @@ def workbook_catalog(spark: SparkSession, workbook_dir: str, tables=WORKBOOK_TAB
                 F.lit(len(t.columns)).cast(IntegerType()).alias("column_count"),
             )
         )
+    if not parts:
+        return spark.createDataFrame([], "table_name string, position int, row_count bigint, column_count int")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -23,3 +23,7 @@ def test_catalog_lists_the_tabs_that_resolve(spark, data_dir, tmp_path):
     assert set(rows) == {"products", "monthly_goals"}
     assert rows["products"]["position"] == 2 and rows["monthly_goals"]["position"] == 8
     assert rows["monthly_goals"]["row_count"] == 39 and rows["monthly_goals"]["column_count"] == 2
+
+
+def test_empty_folder_lists_nothing(spark, tmp_path):
+    assert workbook_catalog(spark, str(tmp_path)).count() == 0
