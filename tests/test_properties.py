@@ -128,3 +128,47 @@ def test_hot_recipe_totals_are_exact(spark):
     got = {r["recipe"]: r["total_cost"] for r in cost_per_recipe_flagged(df).collect()}
     assert got["kit"] == Decimal("0.25") * 10000
     assert sum(got.values()) == Decimal("0.25") * 30000
+
+
+def test_upserts_match_a_dictionary_model(spark, tmp_path):
+    from sweetledger.sources.tables import KeyedTable
+
+    rng = random.Random(9)
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=4)
+    model: dict[int, str | None] = {}
+    for step in range(5):
+        batch = {}
+        for _ in range(rng.randint(1, 40)):
+            k = rng.randint(0, 60)
+            batch[k] = rng.choice([None, f"v{step}-{k}"])
+        table.upsert(spark.createDataFrame(list(batch.items()), "k long, v string"))
+        model.update(batch)
+        if step == 2:  # a repeated upsert changes nothing
+            table.upsert(spark.createDataFrame(list(batch.items()), "k long, v string"))
+        assert sorted((r["k"], r["v"]) for r in table.read().collect()) == sorted(model.items())
+
+
+def test_refresh_survives_a_stop_between_fold_and_progress(spark, tmp_path):
+    from sweetledger.operators.costing import cost_per_recipe_flagged
+    from sweetledger.plans.refresh import apply_batch, refresh_recipe_cost_table
+    from sweetledger.sources.tables import KeyedTable
+
+    rng = random.Random(4)
+    # Made-up lines, some malformed, spread over recipes with a hot one.
+    rows = [(i, "hot" if i % 3 == 0 else f"r{rng.randint(0, 9)}", str(rng.randint(-2, 9)),
+             rng.choice(["1.25", "0.5", "bad", " 2 "])) for i in range(1, 301)]
+    lines = spark.createDataFrame(rows, "row_no long, recipe string, qty string, unit_price string")
+    cuts = sorted(rng.sample(range(2, 300), 3))
+    bounds = [1, *cuts, 301]
+    paths = []
+    for i in range(4):
+        p = str(tmp_path / f"b{i}")
+        lines.filter((F.col("row_no") >= bounds[i]) & (F.col("row_no") < bounds[i + 1])).write.parquet(p)
+        paths.append(p)
+    table_dir = str(tmp_path / "table")
+    refresh_recipe_cost_table(spark, paths[:2], table_dir)
+    # Stop after folding the third batch but before its progress is recorded.
+    apply_batch(KeyedTable(spark, table_dir, ["recipe"]), spark.read.parquet(paths[2]), f"{2:09d}")
+    result = refresh_recipe_cost_table(spark, paths, table_dir)
+    expected = cost_per_recipe_flagged(lines)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
