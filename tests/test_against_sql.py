@@ -73,9 +73,20 @@ def test_job_matches_sql(spark, data_dir, folder, job, sql):
     assert_matches(job(spark, path), path, sql)
 
 
-def test_strict_costing_fails_on_given_table(spark, data_dir):
-    with pytest.raises(InvalidNumberError, match="Invalid numeric value"):
-        costs.cost_per_recipe(spark, f"{data_dir}/sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_strict_costing_fails_naming_the_first_invalid_line(spark, data_dir, folder):
+    from tests.duckdb_check import duck_rows
+
+    path = f"{data_dir}/{folder}"
+    _, first = duck_rows(
+        path,
+        f"SELECT recipe, row_no FROM ({costs.COST_LINES_SQL}) "
+        "WHERE recipe IS NOT NULL AND (qty IS NULL OR unit_price IS NULL) ORDER BY row_no LIMIT 1",
+    )
+    recipe, row_no = first[0]
+    with pytest.raises(InvalidNumberError, match="Invalid numeric value") as failure:
+        costs.cost_per_recipe(spark, path)
+    assert f"'{recipe}'" in str(failure.value) and f"line {row_no}" in str(failure.value)
 
 
 def test_sales_csv_round_trip(spark, data_dir, out_dir):
