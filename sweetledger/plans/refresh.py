@@ -1,8 +1,9 @@
 """Incremental refresh of a stored cost-per-recipe table from batches of new lines.
 
 New cost lines arrive as batches (Parquet datasets, applied in the given order). For each
-batch the job aggregates the batch per recipe, combines it with the stored figures of
-those recipes only, and upserts them; recipes the batch does not touch are not read.
+batch the job aggregates the batch per recipe and folds those figures into the stored
+table; only the hash buckets holding the batch's recipes are read and rewritten, and the
+other recipes in them keep their rows unchanged.
 
 Progress is saved twice: every stored row remembers the last batch folded into it, and a
 progress table lists the batches that completed. A restart skips completed batches; a
