@@ -52,6 +52,7 @@ class KeyedTable:
         self.key = list(key)
         self.buckets = buckets
         self.files_per_bucket = files_per_bucket
+        self._known_to_exist = False
 
     def _bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
@@ -65,7 +66,11 @@ class KeyedTable:
         return self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
     def exists(self) -> bool:
-        return parquet_exists(self.spark, self.path)
+        """Whether the table has been written (a yes is remembered: listing a large table
+        on every micro-batch would cost more than the batch)."""
+        if not self._known_to_exist:
+            self._known_to_exist = parquet_exists(self.spark, self.path)
+        return self._known_to_exist
 
     def read(self) -> DataFrame:
         """The stored rows, without the bucket column."""
