@@ -5,9 +5,9 @@ Fields holding a comma, a quote or a line break are quoted with inner quotes dou
 '' and null both become bare empty fields; leading and trailing spaces are kept.
 Timestamps keep microseconds so a read back gives equal values.
 
-The output is a folder of part files whose names follow the position order; it is never
-funnelled through one task, so it scales with the data and the files can be read back in
-parallel.
+The output is a folder of part files whose names follow the position order, each with the
+header row; it is never funnelled through one task, so it scales with the data and the
+files can be read back in parallel.
 """
 
 from __future__ import annotations
