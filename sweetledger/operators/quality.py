@@ -27,28 +27,36 @@ def infer_column_types(df: DataFrame, columns: Sequence[str] | None = None) -> D
     A column is 'bigint' when every non-null cell is a sign and digits, 'double' when
     every non-null cell is a plain number, else 'string'; a column without non-null
     cells is 'string'. Columns: column_name, inferred_type, cells, non_numeric_cells.
+
+    Cells are unpivoted into (column, cell) pairs and counted per column, so the
+    aggregate stays three small expressions however wide the table is; the counts are
+    joined to the list of columns so an empty table still reports every column.
     """
     names = list(columns) if columns is not None else df.columns
-    aggs = []
-    for i, name in enumerate(names):
-        c = F.col(name).cast("string")
-        aggs += [
-            F.count(c).alias(f"c{i}"),
-            F.count_if(c.isNotNull() & ~is_plain_number(c)).alias(f"n{i}"),
-            F.count_if(c.isNotNull() & ~is_plain_integer(c)).alias(f"w{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, name in enumerate(names):
-        cells, non_num, non_int = F.col(f"c{i}"), F.col(f"n{i}"), F.col(f"w{i}")
-        kind = (
-            F.when(cells == 0, "string")
-            .when(non_int == 0, "bigint")
-            .when(non_num == 0, "double")
-            .otherwise("string")
-        )
-        rows.append([F.lit(name), kind, cells, non_num])
-    return _unpivot(wide, rows, ["column_name", "inferred_type", "cells", "non_numeric_cells"])
+    cells = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"`{n}`").cast("string").alias("v")) for i, n in enumerate(names)])
+        ).alias("x")
+    ).select("x.*")
+    v = F.col("v")
+    counts = cells.groupBy("i").agg(
+        F.count(v).alias("cells"),
+        F.count_if(v.isNotNull() & ~is_plain_number(v)).alias("non_numeric_cells"),
+        F.count_if(v.isNotNull() & ~is_plain_integer(v)).alias("_non_integer"),
+    )
+    # One row per column: bounded by the table's width.
+    listed = df.sparkSession.createDataFrame(list(enumerate(names)), "i int, column_name string")
+    joined = listed.join(F.broadcast(counts), "i", "left").select(
+        "column_name",
+        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("cells", "non_numeric_cells", "_non_integer")],
+    )
+    kind = (
+        F.when(F.col("cells") == 0, "string")
+        .when(F.col("_non_integer") == 0, "bigint")
+        .when(F.col("non_numeric_cells") == 0, "double")
+        .otherwise("string")
+    )
+    return joined.select("column_name", kind.alias("inferred_type"), "cells", "non_numeric_cells")
 
 
 def validate_table(

@@ -159,3 +159,14 @@ def test_margin_analysis(spark):
     assert got["a"]["margin_pct"] == pytest.approx(50.0)
     assert got["b"]["total_cost"] is None and got["b"]["margin_pct"] is None
     assert got["y"]["margin_pct"] is None
+
+
+def test_type_inference_reports_every_column_even_when_empty(spark):
+    from sweetledger.operators.quality import infer_column_types
+
+    df = spark.createDataFrame([("1", " 2.5 ", "x", None), ("-3", "1e3", "", None)], "a string, b string, c string, d string")
+    got = {r["column_name"]: (r["inferred_type"], r["cells"], r["non_numeric_cells"]) for r in infer_column_types(df).collect()}
+    assert got == {"a": ("bigint", 2, 0), "b": ("double", 2, 0), "c": ("string", 2, 2), "d": ("string", 0, 0)}
+    empty = infer_column_types(df.limit(0)).collect()
+    assert sorted((r["column_name"], r["inferred_type"], r["cells"]) for r in empty) == [
+        ("a", "string", 0), ("b", "string", 0), ("c", "string", 0), ("d", "string", 0)]
