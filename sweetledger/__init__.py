@@ -11,6 +11,9 @@ Layout:
 * ``operators``  DataFrame -> DataFrame transformations (costing, catalogue, sales, quality).
 * ``plans``      whole jobs that take a session and a workbook folder and return a result.
 * ``streaming``  the same figures kept current by Structured Streaming queries.
+* ``parallel``   submitting independent jobs side by side.
+
+``python -m sweetledger`` runs any job from the command line.
 """
 
 __version__ = "0.1.0"
