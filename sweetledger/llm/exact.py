@@ -68,6 +68,8 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     session = spark.newSession()  # its settings leave the caller's session as it is
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # A state partition is small; set aside no disk for it beforehand.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     fold_into_state(session.readStream.schema(feed.schema).parquet(path), checkpoint)
     state = state_of(spark, checkpoint)
 
