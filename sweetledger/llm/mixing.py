@@ -21,7 +21,7 @@ from sweetledger.llm.shared import stored
 from sweetledger.operators.ordering import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
-BANDS = 4096
+BANDS = 512  # per unit of log odds; bounds the rows of a source's sums, however large it is
 
 
 def word_count(text: Column) -> Column:
