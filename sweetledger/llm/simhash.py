@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweetledger.llm.components import components
+from sweetledger.llm.groups import whole_groups
 from sweetledger.llm.textarrays import LOWER, joined_by_space, pieces, split_words, text_bytes
 from sweetledger.operators.ordering import materialize
 
@@ -104,26 +105,14 @@ def near_links(prints: DataFrame, most_bits: int = 4, bands: int = 7) -> DataFra
     )
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, print_, node in _whole_groups(batches):
-            a, b = link_groups(key, print_.view(np.uint64), node, most_bits)
+        for group in whole_groups(batches, "key"):
+            key, found, node = (group.column(c).to_numpy() for c in ("key", "fingerprint", "node"))
+            a, b = link_groups(key, found.view(np.uint64), node, most_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return met.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long").distinct()
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows sorted by key, cut so that no key is split."""
-    rest = None
-    for batch in batches:
-        now = tuple(batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "fingerprint", "node"))
-        rest = now if rest is None else tuple(np.concatenate(x) for x in zip(rest, now, strict=True))
-        if len(rest[0]) and (cut := int(np.searchsorted(rest[0], rest[0][-1]))):
-            yield tuple(x[:cut] for x in rest)
-            rest = tuple(x[cut:] for x in rest)
-    if rest is not None and len(rest[0]):
-        yield rest
-
-
 def link_groups(key: np.ndarray, prints: np.ndarray, node: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Join near fingerprints that share a key; return each joined node with its group's first.
 
