@@ -30,23 +30,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def likely_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``members``, and a few that are not.
+def with_likely(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """Add ``likely``: true where ``key`` is in ``members``, and for a few others.
 
     No row is shuffled: the members' hashes become a bitmap of at most 8 MB, however many
-    there are, which is sent to all tasks. With very many members the filter lets more of the
-    others pass, so an exact join has to follow.
+    there are, which is sent to all tasks. With very many members more of the others count as
+    likely, so an exact join has to follow. Null keys are never likely.
     """
 
     def place(column: Column) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
-    at = members.select(place(F.col(key)).alias("at"))
+    at = members.filter(F.col(key).isNotNull()).select(place(F.col(key)).alias("at"))
     bitmap = at.groupBy(F.bitmap_bucket_number("at").alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits")
     )
-    marked = df.withColumn("_at", place(F.col(key)))
+    marked = df.withColumn("_at", F.when(F.col(key).isNotNull(), place(F.col(key))))
     bit = F.bitmap_bit_position("_at")
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    found = marked.join(F.broadcast(bitmap), F.bitmap_bucket_number("_at") == F.col("_bucket"))
-    return found.filter(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*df.columns)
+    found = marked.join(F.broadcast(bitmap), F.bitmap_bucket_number("_at") == F.col("_bucket"), "left")
+    likely = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+    return found.select(*df.columns, likely.alias("likely"))
+
+
+def likely_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """The rows of ``df`` that ``with_likely`` marks."""
+    return with_likely(df, key, members).filter("likely").drop("likely")
