@@ -47,14 +47,20 @@ def code_book(dimensions: int, parts: int = PARTS, codes: int = 128, seed: int =
 
 
 def cap_edge(book: list[np.ndarray], caps: float = CAPS_PER_VECTOR, seed: int = 6) -> float:
-    """The inner product that ``caps`` of all directions exceed for a random vector on average."""
+    """The inner product that ``caps`` of all directions exceed for a random vector on average.
+
+    Counts over all directions come from folding the parts' histograms, not from listing them.
+    """
     vectors = np.random.default_rng(seed).normal(size=(64, book[0].shape[1]))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    sums = np.zeros((64, 1))
-    for part in book:
-        sums = (sums[:, :, None] + (vectors @ part.T)[:, None, :]).reshape(64, -1)
-    rest = int(caps * len(vectors))
-    return float(np.partition(sums.ravel(), -rest)[-rest])
+    bins, total = 1024, 0.0
+    for vector in vectors:
+        sums = np.ones(1)
+        for part in book:
+            sums = np.convolve(sums, np.histogram(part @ vector, bins=bins, range=(-1, 1))[0])
+        total = total + sums
+    above = np.cumsum(total[::-1])[::-1] / len(vectors)
+    return float((np.argmax(above <= caps) + len(book) / 2) * 2 / bins - len(book))
 
 
 def caps_of(unit: np.ndarray, book: list[np.ndarray], edge: float, least: int = LEAST_CAPS) -> tuple[np.ndarray, np.ndarray]:
@@ -68,10 +74,16 @@ def caps_of(unit: np.ndarray, book: list[np.ndarray], edge: float, least: int =
         best = [p.max(axis=1) for p in products]
         row, cap, total = np.arange(len(todo)), np.zeros(len(todo), np.int64), np.zeros(len(todo))
         for i, part in enumerate(products):
+            codes = part.shape[1]
             open_ = edges[todo] - sum(best[i + 1 :], np.zeros(len(todo)))
-            values = part[row]
-            at, code = np.nonzero(values > (open_[row] - total)[:, None])
-            row, cap, total = row[at], cap[at] * part.shape[1] + code, total[at] + values[at, code]
+            # All rows' products in one ascending array, each row's from its largest down.
+            order = np.argsort(-part, axis=1)
+            ranked = (4.0 * np.arange(len(todo))[:, None] - np.take_along_axis(part, order, axis=1)).ravel()
+            least_product = np.clip(open_[row] - total, -1.5, 1.5)
+            many = np.searchsorted(ranked, 4.0 * row - least_product) - row * codes
+            place = spread(row * codes, many)
+            row, cap, total = (np.repeat(x, many) for x in (row, cap, total))
+            cap, total = cap * codes + order.ravel()[place], total + part.ravel()[row * codes + order.ravel()[place]]
         enough = np.bincount(row, minlength=len(todo)) >= min(least, np.prod([len(p) for p in book]))
         found.append((todo[row[enough[row]]], cap[enough[row]]))
         todo = todo[~enough]
@@ -164,8 +176,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         book = code_book(dimensions, codes=codes)
         edge = cap_edge(book)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
                 row, cap = caps_of(unit_rows(part.column("vector").flatten().to_numpy(), dimensions), book, edge)
                 caps = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32), cap)
                 yield pa.RecordBatch.from_arrays([*part.columns, caps], [*part.schema.names, "caps"])
