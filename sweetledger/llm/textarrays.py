@@ -22,7 +22,7 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
-def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of at most ``most_bytes`` of text (one row at least)."""
     sizes = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
     start = 0
@@ -116,7 +116,7 @@ def _power(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n + 1, 1 << 16), base, np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if n <= 16 << 20:
+        if n <= 4 << 20:
             _powers[base] = known
     return known
 
