@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweetledger.llm.shared import likely_members, shared_folder, stored
+from sweetledger.llm.shared import likely_members, shared_folder, stored, without
 from sweetledger.operators.ordering import materialize
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -102,7 +102,7 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns."""
     numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
     dropped = copy_groups(numbered).filter("not kept").select("row")
-    return numbered.join(dropped, "row", "left_anti").select(*docs.columns)
+    return without(numbered, "row", stored(dropped, "dropped")).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -56,3 +56,10 @@ def with_likely(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
 def likely_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """The rows of ``df`` that ``with_likely`` marks."""
     return with_likely(df, key, members).filter("likely").drop("likely")
+
+
+def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is not in ``dropped``; only likely ones are shuffled."""
+    marked = with_likely(df, key, dropped)
+    checked = marked.filter("likely").join(dropped.select(key).distinct(), key, "left_anti")
+    return marked.filter("not likely").unionByName(checked).select(*df.columns)

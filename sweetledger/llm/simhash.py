@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from sweetledger.llm.components import components
 from sweetledger.llm.groups import whole_groups
+from sweetledger.llm.shared import stored, without
 from sweetledger.llm.textarrays import LOWER, joined_by_space, pieces, split_words, text_bytes
 from sweetledger.operators.ordering import materialize
 
@@ -167,6 +168,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, seed:
     return prints.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows without a doc_id stay.
+    """
+    dropped = near_duplicates(docs, shingle, most_bits).filter("doc_id != component_id").select("doc_id")
+    return without(docs, "doc_id", stored(dropped, "near"))
+
+
 def document_fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate group of every document: 4-word shingles, at most 4 differing bits."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")

@@ -288,6 +288,11 @@ def score(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
     return plain.mapInArrow(scored, T.StructType([*plain.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below the threshold, after training on ``labels``."""
+    return score(docs, trained(docs, labels)).filter(F.col("score") < THRESHOLD).select(*docs.columns)
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document, and whether its label was held out of training."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
