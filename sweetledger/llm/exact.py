@@ -48,17 +48,17 @@ def state_of(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-def copy_groups(docs: DataFrame) -> DataFrame:
+def copy_groups(docs: DataFrame, row: str | None = None) -> DataFrame:
     """(doc_id, row, keep_id, group_size, kept, text_sha256) for each row of ``docs``.
 
-    ``docs`` has doc_id and text, and may have ``row``, a number of its own for each row. Of
+    ``docs`` has doc_id and text; ``row`` may name a column with a number for each row. Of
     equal texts the largest doc_id stays. Null texts count as empty. If a doc_id occurs more
     than once with one text, one of its rows stays (the largest ``row``). A null doc_id stays
     only where its group has no other. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    row = F.col("row") if "row" in docs.columns else F.monotonically_increasing_id()
-    texts = docs.select(F.col("doc_id").cast("long"), row.alias("row"), normalized(F.col("text")).alias("text"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    texts = docs.select(F.col("doc_id").cast("long"), number.alias("row"), normalized(F.col("text")).alias("text"))
     digest = F.unhex(F.sha2("text", 256))
     path = shared_folder(spark, "digests")
     texts.select(digest.alias("digest"), "doc_id", "row", F.input_file_name().alias("locator")).write.parquet(path)
@@ -100,9 +100,9 @@ def _by_text(texts: DataFrame, digests: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns."""
-    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    dropped = copy_groups(numbered).filter("not kept").select("row")
-    return without(numbered, "row", stored(dropped, "dropped")).select(*docs.columns)
+    numbered = stored(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
+    dropped = copy_groups(numbered, row="_row_no").filter("not kept").select(F.col("row").alias("_row_no"))
+    return without(numbered, "_row_no", stored(dropped, "dropped")).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

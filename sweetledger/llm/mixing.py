@@ -52,19 +52,25 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.0, most_copies: int = 3, seed: int = 1) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = 1.0,
+    most_copies: int = 3,
+    seed: int = 1,
+    row: str | None = None,
+) -> DataFrame:
     """(doc_id, row, size, source_size, target, copies, taken) for each row of ``docs``.
 
-    ``docs`` has doc_id, text and source, and may have ``row``, a number of its own for each
-    row. size counts words and taken = copies * size. Null and empty texts have size 0 and are
+    ``docs`` has doc_id, text and source; ``row`` may name a column with a number for each row. size counts words and taken = copies * size. Null and empty texts have size 0 and are
     never sampled. Reruns take the same documents. Rows that are equal throughout count one by
     one. An empty table gives an empty result.
     """
-    row = F.col("row") if "row" in docs.columns else F.lit(0).cast("long")
+    number = F.col(row) if row else F.lit(0).cast("long")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = materialize(
         docs.select(
-            F.col("doc_id").cast("long"), row.alias("row"), F.col("source").cast("string"), word_count(text).alias("size"), F.xxhash64(text).alias("tie")
+            F.col("doc_id").cast("long"), number.alias("row"), F.col("source").cast("string"), word_count(text).alias("size"), F.xxhash64(text).alias("tie")
         )
     )
     targets = materialize(source_targets(sized, weights, share, most_copies))
@@ -100,9 +106,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
 
 def mixed_rows(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them."""
-    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    taken = mix(numbered, **options).filter("copies > 0").select("row", "copies")
-    repeated = numbered.join(taken, "row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    numbered = stored(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
+    taken = mix(numbered, row="_row_no", **options).filter("copies > 0")
+    taken = taken.select(F.col("row").alias("_row_no"), F.col("copies").alias("_copies"))
+    repeated = numbered.join(taken, "_row_no").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

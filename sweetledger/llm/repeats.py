@@ -38,8 +38,8 @@ from sweetledger.llm.textarrays import (
     word_hashes,
 )
 
-#: Windows whose hashes are compared in one group of rows.
-WINDOWS_PER_RANGE = 1 << 20
+#: Bytes of text, and full passages around hits, whose hashes are compared in one group of rows.
+TEXT_PER_RANGE, PASSAGES_PER_RANGE = 64 << 20, 3 << 20
 SENT = "part int, probes binary, asked binary, rows binary, places binary, known boolean"
 
 
@@ -187,14 +187,14 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     block = (length + 1) // 2
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    hits = stored(_by_row(_block_hits(rows, block, 1 + size // (8 * WINDOWS_PER_RANGE))), "hits")
+    hits = stored(_by_row(_block_hits(rows, block, 1 + size // TEXT_PER_RANGE)), "hits")
     windows = (hits.agg(F.sum(F.size("places"))).first()[0] or 0) * (length - block + 1)
     hit = likely_members(rows, "row", hits).join(hits, "row")
-    starts = stored(_by_row(_extended(hit, block, length, 1 + windows // WINDOWS_PER_RANGE)), "passages")
+    starts = stored(_by_row(_extended(hit, block, length, 1 + windows // PASSAGES_PER_RANGE)), "passages")
 
     marked = with_likely(rows, "row", starts)
-    whole = marked.filter("not likely").withColumn("places", F.array().cast("array<int>"))
-    cut = marked.filter("likely").join(starts, "row", "left")
+    whole = marked.filter("not _likely").withColumn("places", F.array().cast("array<int>"))
+    cut = marked.filter("_likely").join(starts, "row", "left")
     result = "doc_id long, n_words long, n_removed long, text string"
     left = [x.select("doc_id", "text", "places").mapInArrow(_kept(length), result) for x in (whole, cut)]
     return left[0].unionByName(left[1])

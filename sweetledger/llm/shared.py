@@ -31,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_likely(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
-    """Add ``likely``: true where ``key`` is in ``members``, and for a few others.
+    """Add ``_likely``: true where ``key`` is in ``members``, and for a few others.
 
     No row is shuffled: the members' hashes become a bitmap of at most 8 MB, however many
     there are, which is sent to all tasks. With very many members more of the others count as
@@ -50,16 +50,16 @@ def with_likely(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     found = marked.join(F.broadcast(bitmap), F.bitmap_bucket_number("_at") == F.col("_bucket"), "left")
     likely = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
-    return found.select(*df.columns, likely.alias("likely"))
+    return found.select(*df.columns, likely.alias("_likely"))
 
 
 def likely_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """The rows of ``df`` that ``with_likely`` marks."""
-    return with_likely(df, key, members).filter("likely").drop("likely")
+    return with_likely(df, key, members).filter("_likely").drop("_likely")
 
 
 def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not in ``dropped``; only likely ones are shuffled."""
     marked = with_likely(df, key, dropped)
-    checked = marked.filter("likely").join(dropped.select(key).distinct(), key, "left_anti")
-    return marked.filter("not likely").unionByName(checked).select(*df.columns)
+    checked = marked.filter("_likely").join(dropped.select(key).distinct(), key, "left_anti")
+    return marked.filter("not _likely").unionByName(checked).select(*df.columns)

@@ -19,7 +19,7 @@ from sweetledger.llm.textarrays import LOWER, Words, split_words, spread, text_b
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Distinct words that a process remembers.
-MOST_WORDS = 1 << 20
+MOST_WORDS = 3 << 20
 MARKS = np.zeros(256, dtype=bool)
 MARKS[[ord(c) for c in ".,;:!?"]] = True
 #: Bytes without a printable Latin-1 character of their own are written as the letters from U+0100 on.
