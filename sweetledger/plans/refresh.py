@@ -25,7 +25,7 @@ from sweetledger.sources.tables import KeyedTable, parquet_exists
 _PARTIAL = DecimalType(37, 12)
 
 
-def _batch_figures(lines: DataFrame, batch: str) -> DataFrame:
+def _batch_figures(lines: DataFrame, source: str, batch: str) -> DataFrame:
     c = cost_lines(lines).filter(F.col("recipe").isNotNull())
     invalid = ~(F.col("qty_ok") & F.col("unit_price_ok"))
     return c.groupBy("recipe").agg(
@@ -33,7 +33,7 @@ def _batch_figures(lines: DataFrame, batch: str) -> DataFrame:
         F.count(F.lit(1)).alias("b_lines"),
         F.count_if(invalid).alias("b_invalid"),
         F.min("row_no").alias("b_first"),
-    ).withColumn("b_batch", F.lit(batch))
+    ).withColumns({"b_source": F.lit(source), "b_batch": F.lit(batch)})
 
 
 def _fold(current: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _fold(current: DataFrame | None, new: DataFrame) -> DataFrame:
             F.col("b_lines").alias("line_count"),
             F.col("b_invalid").alias("invalid_lines"),
             F.col("b_first").alias("first_row"),
-            F.col("b_batch").alias("last_batch"),
+            F.create_map("b_source", "b_batch").alias("last_batches"),
         )
     cur = current.select(
         "recipe",
@@ -53,11 +53,13 @@ def _fold(current: DataFrame | None, new: DataFrame) -> DataFrame:
         F.col("line_count").alias("c_lines"),
         F.col("invalid_lines").alias("c_invalid"),
         F.col("first_row").alias("c_first"),
-        F.col("last_batch").alias("c_batch"),
+        F.col("last_batches").alias("c_batches"),
     )
     both = cur.join(new, "recipe", "full_outer")
     # Keep the stored row when the batch has nothing for it or was already folded in.
-    keep = F.col("b_batch").isNull() | (F.col("c_batch").isNotNull() & (F.col("c_batch") >= F.col("b_batch")))
+    folded = F.try_element_at("c_batches", "b_source") == F.col("b_batch")
+    keep = F.col("b_batch").isNull() | F.coalesce(folded, F.lit(False))
+    others = F.map_filter(F.coalesce("c_batches", F.create_map().cast("map<string,string>")), lambda k, _: k != F.col("b_source"))
     zero = F.lit(0)
 
     def add(c: str, b: str, kind=None):
@@ -71,13 +73,19 @@ def _fold(current: DataFrame | None, new: DataFrame) -> DataFrame:
         add("c_lines", "b_lines").alias("line_count"),
         add("c_invalid", "b_invalid").alias("invalid_lines"),
         F.when(keep, F.col("c_first")).otherwise(F.least("c_first", "b_first")).alias("first_row"),
-        F.when(keep, F.col("c_batch")).otherwise(F.col("b_batch")).alias("last_batch"),
+        F.when(keep, F.col("c_batches"))
+        .otherwise(F.map_concat(others, F.create_map("b_source", "b_batch")))
+        .alias("last_batches"),
     )
 
 
-def apply_batch(table: KeyedTable, lines: DataFrame, batch: str) -> None:
-    """Fold one batch of lines into the stored table (safe to repeat)."""
-    table.merge(_batch_figures(lines, batch), _fold)
+def apply_batch(table: KeyedTable, lines: DataFrame, source: str, batch: str) -> None:
+    """Fold one batch of lines into the stored table.
+
+    Each stored recipe remembers the last batch of every source, so the latest batch of a
+    source can be repeated, whatever other sources have added since.
+    """
+    table.merge(_batch_figures(lines, source, batch), _fold)
 
 
 def refresh_recipe_cost_table(
@@ -85,10 +93,11 @@ def refresh_recipe_cost_table(
 ) -> DataFrame:
     """Apply each pending batch (Parquet paths, in order) to the table at ``table_dir``.
 
-    ``batch_names`` must sort in arrival order (default: zero-padded positions). Returns
-    the stored table as ``cost_per_recipe_flagged``.
+    A batch is known by its name, by default its path; one that was applied before, in this
+    call or an earlier one, is passed over. Returns the stored table as
+    ``cost_per_recipe_flagged``.
     """
-    names = list(batch_names) if batch_names else [f"{i:09d}" for i in range(len(batches))]
+    names = list(batch_names or batches)
     table = KeyedTable(spark, table_dir, ["recipe"])
     progress = f"{table_dir}/_progress"
     applied = set()
@@ -98,7 +107,8 @@ def refresh_recipe_cost_table(
     for path, name in zip(batches, names):
         if name in applied:
             continue
-        apply_batch(table, spark.read.parquet(path), name)
+        apply_batch(table, spark.read.parquet(path), "files", name)
+        applied.add(name)
         spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(progress)
     return stored_costs(spark, table_dir)
 

@@ -161,7 +161,7 @@ def ingest_workbook(
             cols = ", ".join(f"{c}:{kinds[c]}" for c in text.columns)
             return (name, fmt, "ok", rows, cols, target, None)
         except Exception as exc:  # a broken tab is reported, the others still load
-            return (name, fmt, "failed", None, None, None, f"{type(exc).__name__}: {str(exc)[:500]}")
+            return (name, fmt, "failed", None, None, None, f"{type(exc).__name__}: {exc}")
 
     report = run_all([lambda n=name: load(n) for name in tables], concurrency)
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -1,7 +1,7 @@
 """Recipe costs kept current while cost lines stream in.
 
 One streaming query reads the cost lines. Each micro-batch is persisted and used twice:
-its invalid lines are written to the quarantine table under the batch's id, and its
+its invalid lines are written to the quarantine table under the stream's and the batch's id, and its
 per-recipe figures are folded into the stored cost table (see
 ``sweetledger.plans.refresh``), touching only the buckets of the recipes it holds.
 
@@ -13,6 +13,8 @@ once per batch and no line is lost or counted twice.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ from sweetledger.operators.costing import cost_line_rejects
 from sweetledger.plans.refresh import apply_batch, stored_costs
 from sweetledger.sources.tables import KeyedTable
 
+
 def start_recipe_cost_stream(
     spark: SparkSession,
     source_dir: str,
@@ -36,12 +39,14 @@ def start_recipe_cost_stream(
     """Start the cost stream over Parquet files of cost lines arriving in ``source_dir``.
 
     The stored table at ``table_dir`` ends equal to ``cost_per_recipe_flagged`` over
-    every line read; invalid lines go to ``quarantine_dir`` (partitioned by ``batch``).
+    every line read; invalid lines go to ``quarantine_dir`` (partitioned by ``stream`` and
+    ``batch``). Streams with progress folders of their own may share both tables.
     Progress lives under ``checkpoint_dir``; starting again with the same folders resumes
     after the last committed batch.
     """
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     table = KeyedTable(spark, table_dir, ["recipe"])
+    stream = sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -49,13 +54,13 @@ def start_recipe_cost_stream(
             if quarantine_dir:
                 (
                     cost_line_rejects(batch)
-                    .withColumn("batch", F.lit(batch_id))
+                    .withColumns({"stream": F.lit(stream), "batch": F.lit(batch_id)})
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch")
+                    .partitionBy("stream", "batch")
                     .parquet(quarantine_dir)
                 )
-            apply_batch(table, batch, f"{batch_id:012d}")
+            apply_batch(table, batch, stream, str(batch_id))
         finally:
             batch.unpersist()
 

@@ -35,29 +35,17 @@ def start_sales_by_day_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     interval: str = "30 seconds",
-    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Keep ``sales_by_day`` figures in the keyed table at ``table_dir`` (key: day).
 
-    By default every row counts however late it arrives, and the state keeps one row per
-    day. ``late_limit`` (e.g. ``"60 days"``) bounds the state instead: it sets a watermark
-    on ``sold_at`` and groups by one-day event-time windows (UTC days), so days older than
-    the watermark leave the state and rows arriving later than that are dropped.
+    Every row counts however late it arrives; the state keeps one row per day.
     """
     log = _stream(spark, source_dir, schema, files_per_batch)
-    if late_limit:
-        log = log.withWatermark("sold_at", late_limit)
-        agg = log.groupBy(F.window("sold_at", "1 day")).agg(
-            F.count(F.lit(1)).alias("sales_count"),
-            F.sum(cents("value")).alias("_sum"),
-            F.count(present("value")).alias("_present"),
-        ).withColumn("day", sale_day(F.col("window.start"))).drop("window")  # windows start at UTC midnight
-    else:
-        agg = log.groupBy(sale_day().alias("day")).agg(
-            F.count(F.lit(1)).alias("sales_count"),
-            F.sum(cents("value")).alias("_sum"),
-            F.count(present("value")).alias("_present"),
-        )
+    agg = log.groupBy(sale_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.sum(cents("value")).alias("_sum"),
+        F.count(present("value")).alias("_present"),
+    )
     table = KeyedTable(spark, table_dir, ["day"], buckets=16)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

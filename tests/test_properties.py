@@ -168,7 +168,19 @@ def test_refresh_survives_a_stop_between_fold_and_progress(spark, tmp_path):
     table_dir = str(tmp_path / "table")
     refresh_recipe_cost_table(spark, paths[:2], table_dir)
     # Stop after folding the third batch but before its progress is recorded.
-    apply_batch(KeyedTable(spark, table_dir, ["recipe"]), spark.read.parquet(paths[2]), f"{2:09d}")
+    apply_batch(KeyedTable(spark, table_dir, ["recipe"]), spark.read.parquet(paths[2]), "files", paths[2])
     result = refresh_recipe_cost_table(spark, paths, table_dir)
     expected = cost_per_recipe_flagged(lines)
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_refresh_calls_that_pass_only_new_batches_add_up(spark, tmp_path):
+    from sweetledger.plans.refresh import refresh_recipe_cost_table
+
+    schema, table = "row_no long, recipe string, qty string, unit_price string", str(tmp_path / "table")
+    for i, rows in enumerate(([(1, "Bolo", "1", "2")], [(2, "Bolo", "1", "3"), (3, "Torta", "2", "2")])):
+        path = str(tmp_path / f"day{i}")
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        for _ in range(2):  # a repeated batch counts once
+            costs = refresh_recipe_cost_table(spark, [path], table)
+    assert {r["recipe"]: int(r["total_cost"]) for r in costs.collect()} == {"Bolo": 5, "Torta": 4}

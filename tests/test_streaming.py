@@ -97,7 +97,7 @@ def test_dashboard_stream_restarts_and_matches_batch(spark, tmp_path):
     assert _sorted(spark.read.parquet(table)) == _sorted(dashboard_kpis(products, log))
 
 
-def test_sales_stream_with_a_late_limit(spark, tmp_path):
+def test_sales_stream_counts_rows_however_late(spark, tmp_path):
     import datetime as dt
 
     utc = dt.timezone.utc
@@ -108,14 +108,25 @@ def test_sales_stream_with_a_late_limit(spark, tmp_path):
 
     first = [row(1, (2024, 3, 1, 10), (2024, 3, 1, 11), 5.0), row(2, (2024, 2, 28, 23, 30), (2024, 3, 1, 12), 2.5)]
     late = [row(3, (2024, 1, 5, 9), (2024, 3, 2), 7.0), row(4, (2024, 2, 25, 9), (2024, 3, 2), 1.0)]
-    for limit, expect_days in (("3650 days", 4), ("10 days", 3)):
-        base = tmp_path / limit.replace(" ", "_")
-        src, table, ckpt = (str(base / n) for n in ("src", "table", "ckpt"))
-        spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
-        start_sales_by_day_stream(spark, src, spark.read.parquet(src).schema, table, ckpt, late_limit=limit).awaitTermination()
-        spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
-        start_sales_by_day_stream(spark, src, spark.read.parquet(src).schema, table, ckpt, late_limit=limit).awaitTermination()
-        days = {r["day"]: r["sales_count"] for r in read_sales_by_day(spark, table).collect()}
-        assert len(days) == expect_days
-        assert days[dt.date(2024, 2, 28)] == 1 and days[dt.date(2024, 2, 25)] == 1
-        assert (dt.date(2024, 1, 5) in days) == (limit == "3650 days")
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
+    start_sales_by_day_stream(spark, src, spark.read.parquet(src).schema, table, ckpt).awaitTermination()
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
+    start_sales_by_day_stream(spark, src, spark.read.parquet(src).schema, table, ckpt).awaitTermination()
+    days = {r["day"]: r["sales_count"] for r in read_sales_by_day(spark, table).collect()}
+    assert len(days) == 4
+    assert days[dt.date(2024, 2, 28)] == 1 and days[dt.date(2024, 2, 25)] == 1
+    assert days[dt.date(2024, 1, 5)] == 1
+
+
+def test_two_cost_streams_share_their_tables(spark, tmp_path):
+    schema = "row_no long, recipe string, qty string, unit_price string"
+    table, rejects = str(tmp_path / "table"), str(tmp_path / "rejects")
+    for i, rows in enumerate(([(1, "Bolo", "1", "2"), (2, "Bolo", "?", "1")], [(3, "Bolo", "1", "5"), (4, "Torta", "x", "1")])):
+        src = str(tmp_path / f"src{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(src)
+        lines = spark.read.parquet(src).schema
+        start_recipe_cost_stream(spark, src, lines, table, str(tmp_path / f"ckpt{i}"), rejects).awaitTermination()
+    costs = {r["recipe"]: (r["line_count"], r["invalid_lines"]) for r in read_recipe_costs(spark, table).collect()}
+    assert costs == {"Bolo": (3, 1), "Torta": (1, 1)}
+    assert spark.read.parquet(rejects).count() == 2
