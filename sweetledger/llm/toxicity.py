@@ -257,7 +257,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def trained(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> ToxicityNetwork:
+def trained(docs: DataFrame, labels: DataFrame, sample: int = 1200) -> ToxicityNetwork:
     """Train on at most ``sample`` toxic and ``sample`` other texts of ``docs`` (doc_id, text).
 
     ``labels`` has doc_id and toxic (0, 1 or null). Labels held out for testing are not used.
