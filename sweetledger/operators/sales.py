@@ -417,6 +417,17 @@ def sales_by_channel(sales: DataFrame, value: str = "value") -> DataFrame:
     return sales.groupBy("channel", "payment").agg(*_figures(value))
 
 
+def sales_by_weekday_hour(sales: DataFrame, sold: str = "sold_at", value: str = "value") -> DataFrame:
+    """weekday (1 Monday to 7 Sunday), hour (0 to 23), sales_count, total_value.
+
+    Both are taken in the session's time zone; hours without sales are absent.
+    """
+    weekday = (F.weekday(sold) + 1).cast("int").alias("weekday")
+    return sales.groupBy(weekday, F.hour(sold).alias("hour")).agg(
+        F.count(F.lit(1)).alias("sales_count"), money_total(value).alias("total_value")
+    )
+
+
 def top_products(sales: DataFrame, products: DataFrame, value: str = "value") -> DataFrame:
     """Products ranked by exact sales value (ties by product id): rank, product_id,
     product, category (catalogue), sales_count, total_value.

@@ -145,6 +145,12 @@ FROM daily_sales
 
 SALES_BY_CHANNEL_SQL = f"SELECT channel, payment, {_FIGS} FROM daily_sales GROUP BY channel, payment"
 
+PRODUCT_SALES_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT CAST(isodow(sold_at) AS INT) AS weekday, CAST(hour(sold_at) AS INT) AS hour,
+       count(*) AS sales_count, CAST(coalesce(sum({_V}), 0) AS DECIMAL(38,2)) AS total_value
+FROM daily_sales GROUP BY ALL
+"""
+
 TOP_PRODUCTS_SQL = f"""
 WITH s AS (SELECT product_id, count(*) AS sales_count,
                   CAST(coalesce(sum({_V}), 0) AS DECIMAL(38,2)) AS total_value
@@ -286,6 +292,11 @@ def sales_by_channel(spark: SparkSession, workbook_dir: str) -> DataFrame:
     return sales.sales_by_channel(_sales(spark, workbook_dir))
 
 
+def product_sales_by_weekday_hour(spark: SparkSession, workbook_dir: str) -> DataFrame:
+    """Sales count and value by weekday and hour of sale, for planning staff."""
+    return sales.sales_by_weekday_hour(_sales(spark, workbook_dir))
+
+
 def top_products(spark: SparkSession, workbook_dir: str) -> DataFrame:
     """Products ranked by sales value, with catalogue name and category."""
     wb = Workbook(spark, workbook_dir)

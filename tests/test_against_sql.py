@@ -50,6 +50,7 @@ CASES = [
     (sales.search_sales, sales.SEARCH_SALES_SQL),
     (sales.validate_daily_sales, sales.VALIDATE_DAILY_SALES_SQL),
     (sales.sales_by_channel, sales.SALES_BY_CHANNEL_SQL),
+    (sales.product_sales_by_weekday_hour, sales.PRODUCT_SALES_BY_WEEKDAY_HOUR_SQL),
     (sales.top_products, sales.TOP_PRODUCTS_SQL),
     (sales.category_mismatch, sales.CATEGORY_MISMATCH_SQL),
     (sales.billing_by_month, sales.BILLING_BY_MONTH_SQL),

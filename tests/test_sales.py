@@ -140,3 +140,14 @@ def test_daily_summary_reconciliation(spark, log):
     assert got[dt.date(2024, 3, 31)]["entries"] == 2 and got[dt.date(2024, 3, 31)]["typed_count"] is None
     assert got[dt.date(2024, 5, 1)]["sales_count"] == 0 and got[dt.date(2024, 5, 1)]["count_diff"] is None
     assert got[dt.date(2024, 4, 1)]["entries"] == 0
+
+
+def test_sales_by_weekday_hour_by_hand(spark):
+    from decimal import Decimal
+
+    from sweetledger.operators.sales import sales_by_weekday_hour
+
+    rows = [("2024-01-01 07:59:59.9", 1.5), ("2024-01-08 07:00:00", None), ("2024-01-07 23:10:00", -2.0), ("2024-01-07 23:10:00", float("nan"))]
+    log = spark.createDataFrame(rows, "t string, value double").selectExpr("cast(t as timestamp) sold_at", "value")
+    found = {tuple(r) for r in sales_by_weekday_hour(log).collect()}
+    assert found == {(1, 7, 2, Decimal("1.50")), (7, 23, 2, Decimal("-2.00"))}
