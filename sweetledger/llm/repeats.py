@@ -39,7 +39,9 @@ from sweetledger.llm.textarrays import (
 )
 
 #: Bytes of text, and full passages around hits, whose hashes are compared in one group of rows.
-TEXT_PER_RANGE, PASSAGES_PER_RANGE = 64 << 20, 3 << 20
+TEXT_PER_RANGE, PASSAGES_PER_RANGE = 48 << 20, 2 << 20
+#: Binary digits of the number of neighbouring texts whose hits travel together.
+TEXTS_PER_ANSWER = 12
 SENT = "part int, probes binary, asked binary, rows binary, places binary, known boolean"
 
 
@@ -74,7 +76,11 @@ def _sent(hashes: np.ndarray, asked: np.ndarray, rows: np.ndarray, places: np.nd
 
 
 def _repeated(sent: DataFrame, width: type) -> DataFrame:
-    """(row, places): the windows asked about that occur more than once anywhere."""
+    """(row, places): the windows asked about that occur more than once anywhere.
+
+    Each range of hashes answers with one blob for some thousand neighbouring texts, in which a
+    second step brings each text's places together.
+    """
 
     def answer(group: pa.Table) -> pa.Table:
         def joined(column: str, kind: type) -> np.ndarray:
@@ -83,30 +89,36 @@ def _repeated(sent: DataFrame, width: type) -> DataFrame:
         probes = np.sort(joined("probes", width))
         twice = probes[1:][probes[1:] == probes[:-1]]
         asked = joined("asked", width)
-        known = group.column("known").to_numpy()
-        spans = [(r, p, k) for r, p, k in zip(group.column("rows").to_pylist(), group.column("places").to_pylist(), known, strict=True)]
-        rows = np.frombuffer(b"".join(r for r, _, k in spans if not k), np.int64)
-        places = np.frombuffer(b"".join(p for _, p, k in spans if not k), np.int32)
         at = np.minimum(np.searchsorted(twice, asked), max(len(twice) - 1, 0))
         hit = twice[at] == asked if len(twice) else np.zeros(len(asked), bool)
-        rows = np.concatenate([rows[hit], *(np.frombuffer(r, np.int64) for r, _, k in spans if k)])
-        places = np.concatenate([places[hit], *(np.frombuffer(p, np.int32) for _, p, k in spans if k)])
+        known = group.column("known").to_numpy()
+        rows, places = group.column("rows").to_pylist(), group.column("places").to_pylist()
+        sizes = [len(p) // 4 for p in places]
+        taken = np.repeat(known, sizes)
+        taken[~taken] = hit
+        rows, places = np.frombuffer(b"".join(rows), np.int64)[taken], np.frombuffer(b"".join(places), np.int32)[taken]
         order = np.argsort(rows, kind="stable")
+        rows, places = rows[order], places[order]
+        found, counts = distinct(rows >> TEXTS_PER_ANSWER)
+        at = np.concatenate([[0], np.cumsum(counts)]).tolist()
+        blobs = [[x[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)] for x in (rows, places)]
+        return pa.table({"texts": found, "rows": pa.array(blobs[0], pa.binary()), "places": pa.array(blobs[1], pa.binary())})
+
+    def gather(group: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(group.column("rows").to_pylist()), np.int64)
+        places = np.frombuffer(b"".join(group.column("places").to_pylist()), np.int32)
         owners, counts = distinct(rows)
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        return pa.table({"row": owners, "places": pa.ListArray.from_arrays(offsets, places[order])})
+        return pa.table({"row": owners, "places": pa.ListArray.from_arrays(offsets, places[np.argsort(rows, kind="stable")])})
 
-    return sent.groupBy("part").applyInArrow(answer, "row long, places array<int>")
+    answers = sent.groupBy("part").applyInArrow(answer, "texts long, rows binary, places binary")
+    return answers.groupBy("texts").applyInArrow(gather, "row long, places array<int>")
 
 
 def _words_of(part: pa.RecordBatch) -> Words:
     return split_words(*text_bytes(part.column("text")))
 
 
-def _by_row(found: DataFrame) -> DataFrame:
-    return found.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
-
-
 def _block_hits(docs: DataFrame, block: int, parts: int) -> DataFrame:
     """(row, places): the blocks of each text, by number, that another window equals."""
 
@@ -187,10 +199,10 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     block = (length + 1) // 2
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    hits = stored(_by_row(_block_hits(rows, block, 1 + size // TEXT_PER_RANGE)), "hits")
+    hits = stored(_block_hits(rows, block, 1 + size // TEXT_PER_RANGE), "hits")
     windows = (hits.agg(F.sum(F.size("places"))).first()[0] or 0) * (length - block + 1)
     hit = likely_members(rows, "row", hits).join(hits, "row")
-    starts = stored(_by_row(_extended(hit, block, length, 1 + windows // PASSAGES_PER_RANGE)), "passages")
+    starts = stored(_extended(hit, block, length, 1 + windows // PASSAGES_PER_RANGE), "passages")
 
     marked = with_likely(rows, "row", starts)
     whole = marked.filter("not _likely").withColumn("places", F.array().cast("array<int>"))
