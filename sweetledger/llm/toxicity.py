@@ -12,6 +12,7 @@ start from how much more often a word or n-gram occurs in toxic texts than in ot
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,6 +38,7 @@ from sweetledger.llm.textarrays import (
 WINDOW, STRIDE = 40, 30
 HIDDEN, WIDTH = 8, 4
 ROWS = 1 << 17
+TEXTS_AT_ONCE = 128
 THRESHOLD = 0.7
 
 
@@ -203,14 +205,17 @@ class ToxicityNetwork:
 
     def start_from(self, rows: WordRows, label: np.ndarray) -> None:
         """Set the tables' first column to how far each row leans to toxic texts, in standard errors."""
-        text = np.repeat(np.arange(len(label)), np.diff(rows.first))
-        words = distinct(text * len(rows.word) + rows.which)[0]
-        text, word = np.divmod(words, max(len(rows.word), 1))
-        grams = rows.grams[spread((np.cumsum(rows.many) - rows.many)[word], rows.many[word])]
-        for name, at, of in (("words", rows.word[word], text), ("grams", grams, np.repeat(text, rows.many[word]))):
-            pairs = distinct(of * ROWS + at)[0]
-            toxic = np.bincount(pairs % ROWS, label[pairs // ROWS], ROWS)
-            clean = np.bincount(pairs % ROWS, 1 - label[pairs // ROWS], ROWS)
+        counts = {name: np.zeros((2, ROWS)) for name in ("words", "grams")}
+        starts = np.cumsum(rows.many) - rows.many
+        for a in range(0, len(label), TEXTS_AT_ONCE):
+            first, some = rows.first[a : a + TEXTS_AT_ONCE + 1], label[a : a + TEXTS_AT_ONCE]
+            text = np.repeat(np.arange(len(some)), np.diff(first))
+            text, word = np.divmod(distinct(text * len(rows.word) + rows.which[first[0] : first[-1]])[0], max(len(rows.word), 1))
+            grams = rows.grams[spread(starts[word], rows.many[word])]
+            for name, at, of in (("words", rows.word[word], text), ("grams", grams, np.repeat(text, rows.many[word]))):
+                of, at = np.divmod(distinct(of * ROWS + at)[0], ROWS)
+                counts[name] += [np.bincount(at, weights[of], ROWS) for weights in (some, 1 - some)]
+        for name, (toxic, clean) in counts.items():
             odds = np.log((toxic + 0.5) / (label.sum() + 1)) - np.log((clean + 0.5) / ((1 - label).sum() + 1))
             lean = odds / np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
             self.w[name][:, 0] = np.where(toxic + clean > 0, np.clip(lean, -4, 8) / 2, 0)
@@ -261,14 +266,21 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = 1200) -> ToxicityN
     """Train on at most ``sample`` toxic and ``sample`` other texts of ``docs`` (doc_id, text).
 
     ``labels`` has doc_id and toxic (0, 1 or null). Labels held out for testing are not used.
+    The sample is gathered in one task, which trains the network and returns its weights.
     """
     known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = known.filter("toxic = 1").orderBy(order).limit(sample).unionByName(known.filter("toxic = 0").orderBy(order).limit(sample))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id")
-    table = rows.select(F.col("text").cast("string"), "toxic").toArrow().combine_chunks()
-    texts = table.column("text").combine_chunks() if table.num_rows else pa.array([], pa.string())
-    return fit(texts, table.column("toxic").to_numpy())
+    text = F.col("text").cast("string").alias("text")
+    rows = docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").select(order.alias("order"), "doc_id", "text", "toxic")
+
+    def train(sampled: pa.Table) -> pa.Table:
+        sampled = sampled.sort_by([(name, "ascending") for name in ("order", "doc_id", "text")]).combine_chunks()
+        texts = sampled.column("text").combine_chunks()
+        return pa.table({"network": pa.array([pickle.dumps(fit(texts, sampled.column("toxic").to_numpy()))], pa.binary())})
+
+    found = rows.groupBy(F.lit(1).alias("sample")).applyInArrow(train, "network binary").first()
+    return pickle.loads(found.network) if found else fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def score(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
