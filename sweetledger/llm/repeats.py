@@ -193,11 +193,12 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     is removed that lies in a passage of ``length`` words whose like starts anywhere else, in
     the same text or another; the words left are joined by one space. All copies of a passage
     go. Null, empty and short texts lose nothing. Repeated rows are texts of their own and so
-    repeat each other. ``docs`` has to be read from files, whose rows keep their order.
-    Other columns are ignored.
+    repeat each other. Other columns are ignored.
     """
     block = (length + 1) // 2
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Stored with their numbers: a later scan may be split, and so numbered, in another way.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = stored(numbered, "numbered")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     hits = stored(_block_hits(rows, block, 1 + size // TEXT_PER_RANGE), "hits")
     windows = (hits.agg(F.sum(F.size("places"))).first()[0] or 0) * (length - block + 1)

@@ -87,6 +87,18 @@ def test_repeated_passages_match_brute_force(filed):
     assert sorted((r.n_words, r.n_removed, r.text) for r in found) == sorted(expected)
 
 
+def test_repeated_passages_survive_another_split_of_the_files(filed, spark):
+    expected = sorted(map(tuple, repeats.without_repeats(filed).collect()))
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, "1")
+        found = repeats.without_repeats(filed)
+        spark.conf.set(setting, "64")
+        assert sorted(map(tuple, found.collect())) == expected
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_mix_meets_targets_and_reruns_agree(docs, spark):
     rows = [(i, "a b c d", f"s{i % 4}") for i in range(4000)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
