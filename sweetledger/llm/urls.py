@@ -1,8 +1,8 @@
 """Allow or block URLs by many pattern rules, found through their rarest literal token.
 
 A rule names a host, which stands for its subdomains too, and the start of a path. Each rule
-becomes a regular expression and is filed under the one token of its text that is rarest over
-all URLs. A URL's own tokens fetch the rules filed under them, and only those expressions run.
+becomes a regular expression and is filed under the one whole token of its text that is rarest
+over all URLs. A URL's own tokens fetch the rules filed under them, and only those expressions run.
 The longest rule that fits decides. The rule list is an argument, so it is as small as the
 caller's memory; URLs are never shuffled.
 """
@@ -37,9 +37,14 @@ def rule_pattern(rule: str) -> str:
     return r"(?:[^/]*\.)?" + re.escape(rule)
 
 
+def rule_tokens(rule: str) -> list[str]:
+    """The tokens that every fitting URL has; one at the rule's end may go on in the URL."""
+    return re.findall(f"{TOKEN}(?![A-Za-z0-9]|$)", rule)
+
+
 def token_counts(places: DataFrame, rules: Sequence[tuple[str, str]]) -> dict[str, int]:
     """In how many places (host, path) each token of the rules occurs: a row per such token."""
-    wanted = sorted({t for rule, _ in rules for t in re.findall(TOKEN, rule)})
+    wanted = sorted({t for rule, _ in rules for t in rule_tokens(rule)})
     found = places.select(F.explode(F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(TOKEN), 0))).alias("t"))
     return {row.t: row["count"] for row in found.filter(F.col("t").isin(wanted)).groupBy("t").count().collect()}
 
@@ -55,7 +60,7 @@ def judge(urls: DataFrame, rules: Sequence[tuple[str, str]], otherwise: str = "a
     counts = token_counts(placed, rules)
     index: dict[str | None, list[tuple[str, str, str]]] = defaultdict(list)
     for rule, verdict in rules:
-        rarest = min(re.findall(TOKEN, rule), key=lambda t: (counts.get(t, 0), t), default=None)
+        rarest = min(rule_tokens(rule), key=lambda t: (counts.get(t, 0), t), default=None)
         index[rarest].append((rule, verdict, rule_pattern(rule)))
     index = dict(index)
 

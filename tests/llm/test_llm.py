@@ -172,6 +172,12 @@ def test_longest_url_rule_wins(spark):
     assert (found[0].host, found[0].path, found[5].host) == ("a.example.net", "/en/1", "")
 
 
+def test_url_rule_may_end_inside_a_token(spark):
+    rows = ["http://example.com/deutsch", "http://example.com/de", "http://example.com/fr", "http://example.com/"]
+    found = urls.judge(spark.createDataFrame([(u,) for u in rows], "url string"), [("example.com/de", "block")]).collect()
+    assert [r.verdict for r in found] == ["block", "block", "allow", "allow"]
+
+
 def test_private_data_patterns(spark):
     # Made-up contact data for the test.
     text = "é mail jo.b@ex.example.com, 10.0.0.1 or 999.1.1.1, card 4539 1488 0343 6467, ring +1 (555) 010-2030."
