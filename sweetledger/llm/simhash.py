@@ -37,20 +37,24 @@ REFERENCES = np.random.default_rng(11).integers(0, 2**64, 24, dtype=np.uint64)
 BLOCK = 4096
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42, row: str | None = None) -> DataFrame:
     """(doc_id, fingerprint as long) of each text, A-Z lower-cased.
 
+    ``row`` may name a column with a number for each row, which is then returned too, as row.
+
     A bit is set if it is set in over half of the shingles' XXH64 hashes. A text with fewer
     words than a shingle is hashed whole; one without words has fingerprint 0.
     """
+    ids = {"doc_id": "doc_id"} | ({"row": row} if row else {})
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text", 1 << 19):
                 found = fingerprint_texts(part.column("text"), shingle, seed)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, ids), pa.array(found.view(np.int64))], [*ids, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of, "doc_id long, fingerprint long")
+    columns = [F.col(column).cast("long").alias(name) for name, column in ids.items()]
+    return docs.select(*columns, F.col("text").cast("string")).mapInArrow(of, ", ".join(f"{name} long" for name in [*ids, "fingerprint"]))
 
 
 def fingerprint_texts(texts: pa.Array, shingle: int, seed: int) -> np.ndarray:
@@ -169,12 +173,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, seed:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group, one with the smallest doc_id.
 
-    Rows without a doc_id stay.
+    Different texts may share a doc_id; each is judged by itself. Rows without a doc_id stay.
     """
-    dropped = near_duplicates(docs, shingle, most_bits).filter("doc_id != component_id").select("doc_id")
-    return without(docs, "doc_id", stored(dropped, "near"))
+    numbered = stored(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
+    prints = materialize(fingerprints(numbered, shingle, row="_row_no").filter("doc_id is not null"))
+    first = F.min(F.struct("doc_id", "row")).alias("first")
+    distinct = materialize(prints.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")))
+    found = components(near_links(distinct, most_bits))
+    groups = distinct.join(found, "node", "left").groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("first").alias("first"))
+    dropped = prints.join(groups.select("first.row"), "row", "left_anti").select(F.col("row").alias("_row_no"))
+    return without(numbered, "_row_no", stored(dropped, "near")).select(*docs.columns)
 
 
 def document_fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -71,6 +71,12 @@ def test_near_duplicates_match_all_pairs(docs, spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_spare_other_texts_with_their_id(spark):
+    rows = [(1, TEXTS[9]), (2, TEXTS[9] + " more"), (2, "a text of its own that nothing else is like"), (None, TEXTS[9])]
+    found = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_repeated_passages_match_brute_force(filed):
     rows = [r.text for r in filed.collect()]
     seen = {}
