@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sweetledger.llm import caps, exact, mixing, packing, private, rans, repeats, simhash, tokenfile, toxicity, urls
 
@@ -211,3 +212,17 @@ def test_toxicity_on_held_out_texts():
     network = toxicity.fit(pa.array(texts[:450]), label[:450])
     scores = network.text_scores(toxicity.word_rows(pa.array([*texts[450:], "", None])))
     assert ((scores[:150] >= 0.7) == label[450:]).mean() > 0.95 and scores[150:].tolist() == [0, 0]
+
+
+def test_toxicity_learns_from_thousands_of_labels(spark):
+    # Made-up insults among made-up words; the second one is in the last third of the sample only.
+    ids = spark.range(6000).withColumnRenamed("id", "doc_id").filter(~toxicity.held_out(F.col("doc_id")))
+    ordered = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id")).collect()]
+    rows = []
+    for i, doc_id in enumerate(ordered):
+        bad = "zorkhead" if i < 2600 else "grimpo"
+        rows.append((doc_id, f"tala miku {bad if i % 2 else 'rodi'} nepe soku", i % 2))
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    network = toxicity.trained(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
+    scores = network.text_scores(toxicity.word_rows(pa.array(["tala miku grimpo nepe soku", "tala miku rodi nepe soku"])))
+    assert scores[0] >= toxicity.THRESHOLD > scores[1]
