@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sweetledger.operators import costing, quality
 from sweetledger.operators.reports import recipe_cost_report as _report
+from sweetledger.sources.table_source import TableSource
 from sweetledger.sources.workbook import Workbook, output_dir
 
 # The number grammar and decimal reading shared by the SQL below (DuckDB syntax).
@@ -155,6 +160,16 @@ def cost_per_recipe_flagged(spark: SparkSession, workbook_dir: str) -> DataFrame
     return costing.cost_per_recipe_flagged(_lines(spark, workbook_dir))
 
 
+def recipe_costs_by_source(spark: SparkSession, workbooks: Mapping[str, str | TableSource]) -> DataFrame:
+    """``cost_per_recipe_flagged`` of several workbooks, told apart by ``source``, their name here.
+
+    The same job reads them all, whatever their tables are stored in, so that one source can be
+    checked against another before a shop moves to it.
+    """
+    found = [cost_per_recipe_flagged(spark, workbook).select(F.lit(name).alias("source"), "*") for name, workbook in workbooks.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def cost_line_rejects(spark: SparkSession, workbook_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write the invalid cost lines to a quarantine table and return that table."""
     path = quarantine_dir or output_dir(spark, "cost_line_rejects")

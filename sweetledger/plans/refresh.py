@@ -5,10 +5,9 @@ batch the job aggregates the batch per recipe and folds those figures into the s
 table; only the hash buckets holding the batch's recipes are read and rewritten, and the
 other recipes in them keep their rows unchanged.
 
-Progress is saved twice: every stored row remembers the last batch folded into it, and a
-progress table lists the batches that completed. A restart skips completed batches; a
-batch interrupted half-way is applied again, and rows that already hold it keep their
-values, so no line is lost or counted twice.
+The table notes each batch in the same step that publishes its figures (see
+``sweetledger.sources.tables``). A job that stops leaves the batch applied or not, never in
+part, and a later one passes over all that were applied, in whatever order they come.
 """
 
 from __future__ import annotations
@@ -20,72 +19,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sweetledger.operators.costing import COST_TOTAL, cost_lines
-from sweetledger.sources.tables import KeyedTable, parquet_exists
+from sweetledger.sources.tables import KeyedTable
 
 _PARTIAL = DecimalType(37, 12)
 
 
-def _batch_figures(lines: DataFrame, source: str, batch: str) -> DataFrame:
+def _batch_figures(lines: DataFrame) -> DataFrame:
     c = cost_lines(lines).filter(F.col("recipe").isNotNull())
     invalid = ~(F.col("qty_ok") & F.col("unit_price_ok"))
     return c.groupBy("recipe").agg(
-        F.sum("line_cost").cast(_PARTIAL).alias("b_cost"),
-        F.count(F.lit(1)).alias("b_lines"),
-        F.count_if(invalid).alias("b_invalid"),
-        F.min("row_no").alias("b_first"),
-    ).withColumns({"b_source": F.lit(source), "b_batch": F.lit(batch)})
+        F.sum("line_cost").cast(_PARTIAL).alias("valid_cost"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(invalid).alias("invalid_lines"),
+        F.min("row_no").alias("first_row"),
+    )
 
 
 def _fold(current: DataFrame | None, new: DataFrame) -> DataFrame:
     """Stored figures of the touched buckets after folding in a batch's figures."""
     if current is None:
-        return new.select(
-            "recipe",
-            F.col("b_cost").alias("valid_cost"),
-            F.col("b_lines").alias("line_count"),
-            F.col("b_invalid").alias("invalid_lines"),
-            F.col("b_first").alias("first_row"),
-            F.create_map("b_source", "b_batch").alias("last_batches"),
-        )
-    cur = current.select(
-        "recipe",
-        F.col("valid_cost").alias("c_cost"),
-        F.col("line_count").alias("c_lines"),
-        F.col("invalid_lines").alias("c_invalid"),
-        F.col("first_row").alias("c_first"),
-        F.col("last_batches").alias("c_batches"),
-    )
-    both = cur.join(new, "recipe", "full_outer")
-    # Keep the stored row when the batch has nothing for it or was already folded in.
-    folded = F.try_element_at("c_batches", "b_source") == F.col("b_batch")
-    keep = F.col("b_batch").isNull() | F.coalesce(folded, F.lit(False))
-    others = F.map_filter(F.coalesce("c_batches", F.create_map().cast("map<string,string>")), lambda k, _: k != F.col("b_source"))
-    zero = F.lit(0)
-
-    def add(c: str, b: str, kind=None):
-        z = zero.cast(kind) if kind is not None else zero
-        total = F.coalesce(F.col(c), z) + F.coalesce(F.col(b), z)
-        return F.when(keep, F.col(c)).otherwise(total.cast(kind) if kind is not None else total)
-
-    return both.select(
-        "recipe",
-        add("c_cost", "b_cost", _PARTIAL).alias("valid_cost"),
-        add("c_lines", "b_lines").alias("line_count"),
-        add("c_invalid", "b_invalid").alias("invalid_lines"),
-        F.when(keep, F.col("c_first")).otherwise(F.least("c_first", "b_first")).alias("first_row"),
-        F.when(keep, F.col("c_batches"))
-        .otherwise(F.map_concat(others, F.create_map("b_source", "b_batch")))
-        .alias("last_batches"),
+        return new
+    return current.select(*new.columns).unionByName(new).groupBy("recipe").agg(
+        F.sum("valid_cost").cast(_PARTIAL).alias("valid_cost"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("invalid_lines").alias("invalid_lines"),
+        F.min("first_row").alias("first_row"),
     )
 
 
 def apply_batch(table: KeyedTable, lines: DataFrame, source: str, batch: str) -> None:
-    """Fold one batch of lines into the stored table.
-
-    Each stored recipe remembers the last batch of every source, so the latest batch of a
-    source can be repeated, whatever other sources have added since.
-    """
-    table.merge(_batch_figures(lines, source, batch), _fold)
+    """Fold one batch of lines into the stored table, unless it was the source's last one."""
+    table.merge(_batch_figures(lines), _fold, source, batch)
 
 
 def refresh_recipe_cost_table(
@@ -99,17 +63,11 @@ def refresh_recipe_cost_table(
     """
     names = list(batch_names or batches)
     table = KeyedTable(spark, table_dir, ["recipe"])
-    progress = f"{table_dir}/_progress"
-    applied = set()
-    if parquet_exists(spark, progress):
-        done = spark.read.parquet(progress).filter(F.col("batch").isin(names))
-        applied = {r["batch"] for r in done.collect()}  # at most the batches offered
-    for path, name in zip(batches, names):
-        if name in applied:
-            continue
-        apply_batch(table, spark.read.parquet(path), "files", name)
-        applied.add(name)
-        spark.createDataFrame([(name,)], "batch string").write.mode("append").parquet(progress)
+    applied = table.applied("files", names)
+    for path, name in zip(batches, names, strict=True):
+        if name not in applied:
+            apply_batch(table, spark.read.parquet(path), "files", name)
+            applied.add(name)
     return stored_costs(spark, table_dir)
 
 

@@ -1,6 +1,7 @@
 """Reading workbook tables and writing results."""
 
 from sweetledger.sources.csv_files import import_csv, read_csv_typed, write_csv
+from sweetledger.sources.table_source import CatalogTables, FolderTables, TableSource, write_table
 from sweetledger.sources.workbook import (
     POSITION,
     WORKBOOK_TABLES,
@@ -10,7 +11,10 @@ from sweetledger.sources.workbook import (
 )
 
 __all__ = [
+    "CatalogTables",
+    "FolderTables",
     "POSITION",
+    "TableSource",
     "WORKBOOK_TABLES",
     "Workbook",
     "import_csv",
@@ -18,4 +22,5 @@ __all__ = [
     "read_csv_typed",
     "scratch_dir",
     "write_csv",
+    "write_table",
 ]

@@ -1,8 +1,9 @@
-"""The workbook: a folder holding one dataset per tab.
+"""The workbook: one table per tab.
 
 Each tab of the shop's workbook is stored as ``<folder>/<name>.parquet`` (a file or a
-directory of part files). ``Workbook.table`` resolves a tab and turns any failure into
-``DataSourceError`` so callers can report a missing tab and carry on.
+directory of part files), or comes from a source of the caller's own. ``Workbook.table``
+resolves a tab and turns any failure into ``DataSourceError`` so callers can report a missing
+tab and carry on.
 
 Row order is never taken from file order: every tab has a stated position (``POSITION``),
 a list of columns whose ascending order is the tab's row order.
@@ -12,11 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweetledger.errors import DataSourceError
+from sweetledger.sources.table_source import CatalogTables, FolderTables, TableSource
 
 #: The workbook's tabs, in the order they are listed.
 WORKBOOK_TABLES = (
@@ -73,25 +74,20 @@ CATALOG_PREFIX = "catalog:"
 
 
 class Workbook:
-    """The workbook's tabs: datasets in a folder, or tables of a catalog database.
+    """The workbook's tabs by name.
 
-    ``location`` is a folder holding ``<name>.parquet`` per tab, or ``catalog:<database>``
-    to read each tab with ``spark.table("<database>.<name>")``.
+    ``location`` is a folder holding ``<name>.<fmt>`` per tab, ``catalog:<database>`` for the
+    tables of a catalog database, or a ``TableSource`` that loads them from anywhere else.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str | TableSource, fmt: str = "parquet"):
         self.spark = spark
-        self.folder = location.rstrip("/")
-        self.fmt = fmt
-        self.database = location[len(CATALOG_PREFIX):] if location.startswith(CATALOG_PREFIX) else None
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.{self.fmt}"
-
-    def _load(self, name: str) -> DataFrame:
-        if self.database is not None:
-            return self.spark.table(f"{self.database}.{name}")
-        return self.spark.read.format(self.fmt).load(self.path(name))
+        if not isinstance(location, str):
+            self.source = location
+        elif location.startswith(CATALOG_PREFIX):
+            self.source = CatalogTables(location[len(CATALOG_PREFIX) :])
+        else:
+            self.source = FolderTables(location, fmt)
 
     def table(self, name: str, keep_partitions: bool = False) -> DataFrame:
         """Load tab ``name``; any failure to resolve it raises ``DataSourceError``.
@@ -101,8 +97,9 @@ class Workbook:
         that filter by date keep it to prune folders.
         """
         try:
-            df = self._load(name)
-        except AnalysisException as exc:
+            df = self.source.load(self.spark, name)
+            df.schema  # resolves the table
+        except Exception as exc:
             raise DataSourceError(f"cannot read table '{name}': {exc}") from exc
         part = PARTITIONING.get(name)
         if part and not keep_partitions and part[0] in df.columns:

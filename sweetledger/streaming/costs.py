@@ -7,8 +7,8 @@ per-recipe figures are folded into the stored cost table (see
 
 Both writes are safe to repeat: Spark replays an unfinished micro-batch with the same id
 and the same lines after a restart, the quarantine partition of that id is overwritten,
-and stored rows that already hold the batch keep their figures. So the source is read
-once per batch and no line is lost or counted twice.
+and the stored table passes over the batch if it was the stream's last one. So the source is
+read once per batch and no line is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def start_recipe_cost_stream(
     table_dir: str,
     checkpoint_dir: str,
     quarantine_dir: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "30 seconds",
 ) -> StreamingQuery:
@@ -42,9 +42,13 @@ def start_recipe_cost_stream(
     every line read; invalid lines go to ``quarantine_dir`` (partitioned by ``stream`` and
     ``batch``). Streams with progress folders of their own may share both tables.
     Progress lives under ``checkpoint_dir``; starting again with the same folders resumes
-    after the last committed batch.
+    after the last committed batch. A batch takes all files that have arrived, or
+    ``files_per_batch`` of them.
     """
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.parquet(source_dir)
     table = KeyedTable(spark, table_dir, ["recipe"])
     stream = sha256(checkpoint_dir.rstrip("/").encode()).hexdigest()[:16]
 

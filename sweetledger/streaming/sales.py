@@ -7,6 +7,8 @@ Its size is the number of distinct days, not the number of sales.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,8 +20,11 @@ from sweetledger.operators.sales import sale_day
 from sweetledger.sources.tables import KeyedTable
 
 
-def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -32,13 +37,14 @@ def start_sales_by_day_stream(
     schema: StructType,
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Keep ``sales_by_day`` figures in the keyed table at ``table_dir`` (key: day).
 
-    Every row counts however late it arrives; the state keeps one row per day.
+    Every row counts however late it arrives; the state keeps one row per day. A batch takes
+    all files that have arrived, or ``files_per_batch`` of them.
     """
     log = _stream(spark, source_dir, schema, files_per_batch)
     agg = log.groupBy(sale_day().alias("day")).agg(
@@ -49,15 +55,16 @@ def start_sales_by_day_stream(
     table = KeyedTable(spark, table_dir, ["day"], buckets=16)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(
-            batch.select(
-                "day",
-                "sales_count",
-                from_cents(F.coalesce(F.col("_sum"), F.lit(0))).alias("total_value"),
-                mean_of_cents(F.col("_sum"), F.col("_present")).alias("mean_value"),
-            ),
-            dedupe=False,
-        )
+        days = batch.select(
+            "day",
+            "sales_count",
+            from_cents(F.coalesce(F.col("_sum"), F.lit(0))).alias("total_value"),
+            mean_of_cents(F.col("_sum"), F.col("_present")).alias("mean_value"),
+        ).persist()
+        try:
+            table.upsert(days, dedupe=False)
+        finally:
+            days.unpersist()
 
     writer = agg.writeStream.outputMode("update").foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_dir
@@ -69,32 +76,38 @@ def start_dashboard_kpis_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    products: DataFrame,
+    catalogue: Callable[[], DataFrame],
     table_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str = "30 seconds",
 ) -> StreamingQuery:
-    """Keep the dashboard cards in a one-row Parquet table at ``table_dir``.
+    """Keep the dashboard cards in the table at ``table_dir`` (``read_dashboard_kpis``).
 
-    Sales are a running global aggregate in the state store; the catalogue is read as a
-    table in each batch, so catalogue edits show up at the next batch.
+    Sales are a running global aggregate in the state store. ``catalogue`` opens the product
+    table; each batch calls it afresh, so files that were added to the catalogue since the
+    last one count too.
     """
     log = _stream(spark, source_dir, schema, files_per_batch)
     agg = log.agg(F.count(F.lit(1)).alias("sales"), F.sum(cents("value")).alias("_sum"))
+    table = KeyedTable(spark, table_dir, ["dashboard"], buckets=1)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        p = products.agg(
+        p = catalogue().agg(
             F.count(F.lit(1)).alias("products"), distinct_with_null("category").alias("categories")
         ).filter(F.col("products") > 0)
         row = p.crossJoin(batch).select(
+            F.lit("all").alias("dashboard"),
             "products",
             "sales",
             from_cents(F.coalesce(F.col("_sum"), F.lit(0))).alias("sales_value"),
             "categories",
-        )
-        row.write.mode("overwrite").parquet(table_dir)
+        ).persist()
+        try:
+            table.upsert(row, dedupe=False)
+        finally:
+            row.unpersist()
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint_dir
@@ -110,3 +123,11 @@ def read_sales_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
             [], "day date, sales_count bigint, total_value decimal(38,2), mean_value double"
         )
     return table.read().select("day", "sales_count", "total_value", "mean_value")
+
+
+def read_dashboard_kpis(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored dashboard cards (no row before the first batch)."""
+    table = KeyedTable(spark, table_dir, ["dashboard"])
+    if not table.exists():
+        return spark.createDataFrame([], "products bigint, sales bigint, sales_value decimal(38,2), categories bigint")
+    return table.read().drop("dashboard")

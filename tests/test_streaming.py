@@ -81,7 +81,7 @@ def test_dashboard_stream_restarts_and_matches_batch(spark, tmp_path):
     import datetime as dt
 
     from sweetledger.operators.reports import dashboard_kpis
-    from sweetledger.streaming.sales import start_dashboard_kpis_stream
+    from sweetledger.streaming.sales import read_dashboard_kpis, start_dashboard_kpis_stream
 
     utc = dt.timezone.utc
     schema = "sale_id long, sold_at timestamp, received_at timestamp, value double"
@@ -91,10 +91,10 @@ def test_dashboard_stream_restarts_and_matches_batch(spark, tmp_path):
     products = spark.createDataFrame([(1, "a"), (2, None), (3, "")], "product_id long, category string")
     src, table, ckpt = (str(tmp_path / n) for n in ("src", "table", "ckpt"))
     log.filter("sale_id < 25").coalesce(1).write.parquet(src)
-    start_dashboard_kpis_stream(spark, src, log.schema, products, table, ckpt).awaitTermination()
+    start_dashboard_kpis_stream(spark, src, log.schema, lambda: products, table, ckpt).awaitTermination()
     log.filter("sale_id >= 25").coalesce(1).write.mode("append").parquet(src)
-    start_dashboard_kpis_stream(spark, src, log.schema, products, table, ckpt).awaitTermination()
-    assert _sorted(spark.read.parquet(table)) == _sorted(dashboard_kpis(products, log))
+    start_dashboard_kpis_stream(spark, src, log.schema, lambda: products, table, ckpt).awaitTermination()
+    assert _sorted(read_dashboard_kpis(spark, table)) == _sorted(dashboard_kpis(products, log))
 
 
 def test_sales_stream_counts_rows_however_late(spark, tmp_path):
