@@ -420,10 +420,11 @@ def sales_by_channel(sales: DataFrame, value: str = "value") -> DataFrame:
 def sales_by_weekday_hour(sales: DataFrame, sold: str = "sold_at", value: str = "value") -> DataFrame:
     """weekday (1 Monday to 7 Sunday), hour (0 to 23), sales_count, total_value.
 
-    Both are taken in the session's time zone; hours without sales are absent.
+    Both are in UTC, whatever the session's time zone; hours without sales are absent.
     """
-    weekday = (F.weekday(sold) + 1).cast("int").alias("weekday")
-    return sales.groupBy(weekday, F.hour(sold).alias("hour")).agg(
+    weekday = (F.weekday(sale_day(sold)) + 1).cast("int").alias("weekday")
+    hour = F.pmod(F.floor(F.unix_micros(sold) / F.lit(3_600_000_000)), F.lit(24)).cast("int").alias("hour")
+    return sales.groupBy(weekday, hour).agg(
         F.count(F.lit(1)).alias("sales_count"), money_total(value).alias("total_value")
     )
 

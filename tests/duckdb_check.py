@@ -9,7 +9,8 @@ import math
 import duckdb
 
 TABS = ("recipe_lines", "products", "raw_materials", "daily_sales", "billing",
-        "daily_summary", "category_summary", "monthly_goals")
+        "daily_summary", "category_summary", "monthly_goals", "raw_material_exports",
+        "product_recipes", "ingredient_items")
 
 
 def duck_rows(folder: str, sql: str):
@@ -33,6 +34,11 @@ def _norm(v):
     return v
 
 
+def _alike(a, b):
+    """Equal; doubles may differ in the ninth digit, where rounding parts close neighbours."""
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=2e-8))
+
+
 def canon(rows):
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
@@ -44,4 +50,5 @@ def assert_matches(df, folder: str, sql: str) -> None:
     got = canon(tuple(r) for r in df.collect())
     exp = canon(expected)
     assert len(got) == len(exp)
-    assert got == exp
+    different = [(a, b) for a, b in zip(got, exp) if not all(map(_alike, a, b))]
+    assert not different, different[:3]

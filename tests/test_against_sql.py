@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sweetledger.errors import InvalidNumberError
-from sweetledger.plans import catalogue, costs, exports, merges, pages, sales
+from sweetledger.plans import catalogue, costs, exports, margins, merges, pages, purchasing, sales
 from tests.duckdb_check import assert_matches
 
 CASES = [
@@ -64,6 +64,13 @@ CASES = [
     (pages.page_cards, pages.PAGE_CARDS_SQL),
     (merges.merge_sales_export, merges.MERGE_SALES_EXPORT_SQL),
     (merges.merge_product_catalog, merges.MERGE_PRODUCT_CATALOG_SQL),
+    (margins.unify_recipe_names, margins.UNIFY_RECIPE_NAMES_SQL),
+    (margins.margin_by_month, margins.MARGIN_BY_MONTH_SQL),
+    (margins.billed_vs_sold_by_recipe, margins.BILLED_VS_SOLD_BY_RECIPE_SQL),
+    (purchasing.recipe_cost_vs_purchase, purchasing.RECIPE_COST_VS_PURCHASE_SQL),
+    (purchasing.raw_material_price_changes, purchasing.RAW_MATERIAL_PRICE_CHANGES_SQL),
+    (purchasing.ingredient_spend_by_month, purchasing.INGREDIENT_SPEND_BY_MONTH_SQL),
+    (purchasing.recipe_cost_history, purchasing.RECIPE_COST_HISTORY_SQL),
 ]
 
 

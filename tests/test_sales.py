@@ -151,3 +151,17 @@ def test_sales_by_weekday_hour_by_hand(spark):
     log = spark.createDataFrame(rows, "t string, value double").selectExpr("cast(t as timestamp) sold_at", "value")
     found = {tuple(r) for r in sales_by_weekday_hour(log).collect()}
     assert found == {(1, 7, 2, Decimal("1.50")), (7, 23, 2, Decimal("-2.00"))}
+
+
+def test_weekday_and_hour_do_not_follow_the_sessions_time_zone(spark):
+    from sweetledger.operators.sales import sales_by_weekday_hour
+
+    # Monday 2024-01-01 01:30 UTC, still Sunday evening in São Paulo; and a moment before 1970.
+    log = spark.sql("SELECT timestamp_micros(1704072600000000) AS sold_at, 1D AS value UNION ALL SELECT timestamp_micros(-1), 2D")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        found = {(r.weekday, r.hour) for r in sales_by_weekday_hour(log).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == {(1, 1), (3, 23)}
