@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from sweetledger.functions.text import any_column_matches
-from sweetledger.operators import quality, sales
+from sweetledger.operators import demand, quality, sales
 from sweetledger.sources.workbook import Workbook
 
 #: Default parameters of the period jobs.
@@ -312,3 +312,8 @@ def category_mismatch(spark: SparkSession, workbook_dir: str) -> DataFrame:
 def billing_by_month(spark: SparkSession, workbook_dir: str) -> DataFrame:
     """Invoices, units and exact billed revenue per calendar month."""
     return sales.billing_by_month(Workbook(spark, workbook_dir).table("billing"))
+
+
+def product_demand_forecast(spark: SparkSession, workbook_dir: str, as_of: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Units of each product that the shop will sell on each day from ``as_of`` to the month's end."""
+    return demand.demand_forecast(Workbook(spark, workbook_dir).table("daily_sales"), as_of)

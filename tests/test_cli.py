@@ -35,3 +35,25 @@ def test_parameters_are_typed_by_their_defaults(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     assert main(["sales_forecast", folder, str(tmp_path / "f"), "--param", "horizon=6"]) == 0
     assert spark.read.parquet(str(tmp_path / "f")).count() == 6
+
+
+def test_tables_are_loaded_and_kept_current(spark, data_dir, tmp_path, capsys):
+    from sweetledger.plans.pages import dashboard_kpis
+    from sweetledger.sources import write_csv
+    from sweetledger.sources.tables import KeyedTable
+    from sweetledger.streaming.sales import read_dashboard_kpis
+
+    book, out = f"{data_dir}/sf0.001", {n: str(tmp_path / n) for n in ("export", "typed", "costs", "arriving", "cards", "progress")}
+    write_csv(spark.read.parquet(f"{book}/products.parquet"), f"{out['export']}/products.csv", ["product_id"])
+    assert main(["ingest", out["export"], out["typed"]]) == 1  # the other tabs are missing
+    assert "products             ok" in capsys.readouterr().out
+    assert spark.read.parquet(f"{out['typed']}/products").count() == spark.read.parquet(f"{book}/products.parquet").count()
+
+    for _ in range(2):
+        assert main(["refresh", out["costs"], f"{book}/recipe_lines.parquet"]) == 0
+    lines = KeyedTable(spark, out["costs"], ["recipe"]).read().agg({"line_count": "sum"}).first()[0]
+    assert lines == spark.read.parquet(f"{book}/recipe_lines.parquet").filter("recipe is not null").count()
+
+    spark.read.parquet(f"{book}/daily_sales.parquet").write.parquet(out["arriving"])
+    assert main(["stream", "dashboard", out["arriving"], out["cards"], out["progress"], "--workbook", book]) == 0
+    assert read_dashboard_kpis(spark, out["cards"]).collect() == dashboard_kpis(spark, book).collect()
