@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sweetledger.llm.shared import stored
+from sweetledger.llm.shared import releasing, stored
 from sweetledger.llm.textarrays import LOWER, mix, pieces, split_words, text_bytes, word_hashes
-from sweetledger.llm.tokens import tokenizer_json, vocabulary
+from sweetledger.llm.tokens import packed, tokenizer_json, unpacked, vocabulary
 
 DIMENSIONS, BITS = 4, 12
 
@@ -88,15 +88,12 @@ def pack(docs: DataFrame, length: int = 4096, end: int = 2, tokenizer: str | Non
         for batch in batches:
             for part in pieces(batch, "text", 1 << 20):
                 ids, at = vocabulary(definition).encode(part.column("text"), end)
-                short = at * 2 if ids.max() < 1 << 16 else at * 4  # two bytes an id where they do
-                raw = ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
-                blobs = [raw[a:b] for a, b in zip(short[:-1].tolist(), short[1:].tolist(), strict=True)]
                 key = hilbert_keys(projected(part.column("text")))
-                columns = [part.column("doc_id"), pa.array(key), pa.array(np.diff(at)), pa.array(blobs, pa.binary())]
+                columns = [part.column("doc_id"), pa.array(key), pa.array(np.diff(at)), pa.array(packed(ids, at), pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    encoded = texts.mapInArrow(encode, "doc_id long, key long, n long, ids binary").withColumn("row", F.monotonically_increasing_id())
+    encoded = texts.mapInArrow(releasing(encode), "doc_id long, key long, n long, ids binary").withColumn("row", F.monotonically_increasing_id())
     encoded = stored(encoded, "encoded")
 
     # Documents lie in order within a range of the curve; the ranges' totals, one row for each,
@@ -114,7 +111,7 @@ def pack(docs: DataFrame, length: int = 4096, end: int = 2, tokenizer: str | Non
         for batch in batches:
             rows = []
             for doc, n, raw, at in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n", "ids", "at")), strict=True):
-                ids = np.frombuffer(raw, "<u2" if len(raw) == 2 * n else "<u4").astype("<u4")
+                ids = unpacked(raw, n).astype("<u4")
                 edges = [0, *range(length - at % length, n, length), n]
                 for a, b in zip(edges, edges[1:], strict=False):
                     piece = ids[a:b].tobytes()
@@ -123,7 +120,7 @@ def pack(docs: DataFrame, length: int = 4096, end: int = 2, tokenizer: str | Non
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _PIECES, strict=True)], schema=_PIECES)
 
     kinds = ", ".join(f"{f.name} {'binary' if f.name == 'ids' else 'long'}" for f in _PIECES)
-    return encoded.select("row", "doc_id", "n", "ids").join(placed, "row").drop("row").mapInArrow(cut, kinds)
+    return encoded.select("row", "doc_id", "n", "ids").join(placed, "row").drop("row").mapInArrow(releasing(cut), kinds)
 
 
 _PIECES = pa.schema(

@@ -1,9 +1,13 @@
-"""Tables in the folder that all machines share, and a filter of fixed size."""
+"""Tables in the folder that all machines share, a filter of fixed size, and freeing memory."""
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +67,25 @@ def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     marked = with_likely(df, key, dropped)
     checked = marked.filter("_likely").join(dropped.select(key).distinct(), key, "left_anti")
     return marked.filter("not _likely").unionByName(checked).select(*df.columns)
+
+
+def releasing(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` for mapInArrow, after which the task's process gives free memory back.
+
+    Spark keeps its Python processes for later tasks. Without this each of them holds on to
+    over a hundred MB that only its last task needed, also while stages run that use no Python.
+    """
+
+    @wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)

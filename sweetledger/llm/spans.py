@@ -43,19 +43,20 @@ class Spans:
             found[i] = xxhash.xxh3_64_intdigest(self._bytes(i), seed)
         return found
 
-    def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether the bytes of span ``a[i]`` are those of span ``b[i]``."""
-        alike = self.length[a] == self.length[b]
+    def same(self, a: np.ndarray, b: np.ndarray, other: Spans | None = None) -> np.ndarray:
+        """Whether the bytes of span ``a[i]`` are those of span ``b[i]``, here or in ``other``."""
+        other = other or self
+        alike = self.length[a] == other.length[b]
         some = np.flatnonzero(alike & (self.length[a] <= LONG))
         for at in range(0, LONG, 8):
             some = some[self.length[a[some]] > at]
             if not len(some):
                 break
-            equal = self._chunk(a[some], at) == self._chunk(b[some], at)
+            equal = self._chunk(a[some], at) == other._chunk(b[some], at)
             alike[some[~equal]] = False
             some = some[equal]
         for i in np.flatnonzero(alike & (self.length[a] > LONG)).tolist():
-            alike[i] = self._bytes(a[i]) == self._bytes(b[i])
+            alike[i] = self._bytes(a[i]) == other._bytes(b[i])
         return alike
 
     def first_of_owner(self, owner: np.ndarray) -> np.ndarray:

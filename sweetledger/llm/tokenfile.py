@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweetledger.llm import rans
-from sweetledger.llm.shared import shared_folder
+from sweetledger.llm.shared import releasing, shared_folder, stored
 from sweetledger.llm.textarrays import pieces
-from sweetledger.llm.tokens import per_text, tokenizer_json, vocabulary
+from sweetledger.llm.tokens import encoded_ids, per_text, unpacked
 
 BLOCKS = "file_no int, before long, doc_ids array<long>, lengths array<int>, words binary, states binary, starts binary, crc32 long"
 
@@ -36,35 +36,39 @@ def write_tokens(docs: DataFrame, path: str, end: int = 1, tokenizer: str | None
     ``tokenizer`` is the path of a tokenizer that drops white space. Null texts count as empty
     and have the closing id alone. Rows with the same doc_id follow one another, nulls first.
     """
-    definition = tokenizer_json(tokenizer)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = stored(encoded_ids(docs, end, tokenizer), "encoded")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for part in pieces(batch, "text", 1 << 20):
-                now = np.bincount(vocabulary(definition).encode(part.column("text"), end)[0], minlength=len(total))
-                now[: len(total)] += total
-                total = now
+            now = np.bincount(_joined(batch), minlength=len(total))
+            now[: len(total)] += total
+            total = now
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "count"])
 
-    counts = texts.select("text").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    counts = texts.select("n", "ids").mapInArrow(releasing(count), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     counts.write.parquet(f"{path}/frequencies")
     table = _table(docs.sparkSession, path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_no, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in pieces(batch, "text", 1 << 20):
-                ids, at = vocabulary(definition).encode(part.column("text"), end)
+            for part in pieces(batch, "ids", 1 << 20):
+                ids = _joined(part)
                 block = rans.encode(ids, table)
-                row = [file_no, before, part.column("doc_id").to_pylist(), np.diff(at).tolist(), *block, rans.checksum(*block)]
+                row = [file_no, before, part.column("doc_id").to_pylist(), part.column("n").to_pylist(), *block, rans.checksum(*block)]
                 before += len(ids)
                 yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, _ARROW, strict=True)], schema=_ARROW)
 
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(releasing(encode), BLOCKS).write.parquet(f"{path}/blocks")
+
+
+def _joined(batch: pa.RecordBatch) -> np.ndarray:
+    """The ids of all rows end to end."""
+    rows = zip(batch.column("ids").to_pylist(), batch.column("n").to_pylist(), strict=True)
+    return np.concatenate([np.zeros(0, np.uint16), *(unpacked(raw, n) for raw, n in rows)])
 
 
 _ARROW = pa.schema(
@@ -108,7 +112,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 columns = [pa.array(row["doc_ids"], pa.int64()), start, pa.array(per_text(ids, at), pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
-    return blocks.mapInArrow(decode, "doc_id long, start long, ids binary")
+    return blocks.mapInArrow(releasing(decode), "doc_id long, start long, ids binary")
 
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Such a tokenizer gives a word the same ids wherever it stands. Each distinct word is therefore
 encoded once, apart from the punctuation mark that may close it, and texts are put together
-from their words' ids. The tokenizer travels to the
-tasks with the job, so only the machine that starts the job needs its file.
+from their words' ids. Words are looked up by a hash and then compared byte by byte. The
+tokenizer travels to the tasks with the job, so only the machine that starts the job needs its
+file.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sweetledger.llm.textarrays import LOWER, Words, split_words, spread, text_bytes, word_hashes
+from sweetledger.llm.shared import releasing
+from sweetledger.llm.spans import Spans
+from sweetledger.llm.textarrays import LOWER, Words, pieces, split_words, spread, text_bytes
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Distinct words that a process remembers.
@@ -36,13 +41,15 @@ def tokenizer_json(path: str | None = None) -> str:
 
 @dataclass
 class Vocabulary:
-    """Words met so far, by hash, and their ids end to end."""
+    """Words met so far, by hash: their bytes end to end, and their ids end to end."""
 
     definition: str
     hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     start: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     size: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
+    letters: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint8))
+    spelled: np.ndarray = field(default_factory=lambda: np.zeros((2, 0), np.int64))  # each word's first byte, and its end
 
     def __post_init__(self) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
@@ -67,7 +74,8 @@ class Vocabulary:
         words = split_words(raw, at)
         if self.parts:
             words = _without_closing_marks(words)
-        hashes = word_hashes(words)
+        spans = Spans(words.raw, words.start, words.end)
+        hashes = spans.hashes()
         order = np.argsort(hashes)
         fresh = np.ones(len(order), bool)
         fresh[1:] = hashes[order][1:] != hashes[order][:-1]
@@ -75,18 +83,23 @@ class Vocabulary:
         which[order] = np.cumsum(fresh) - 1
         found = hashes[order][fresh]
         self._learn(found, words, order[fresh])
-        at = np.searchsorted(self.hashes, found)
-        start, size = self.start[at][which], self.size[at][which]
+        at = np.searchsorted(self.hashes, found)[which]
+        known, start, size = self.ids, self.start[at], self.size[at]
+        for i in np.flatnonzero(~spans.same(np.arange(len(at)), at, Spans(self.letters, *self.spelled))).tolist():
+            # Another word with the same hash is the one remembered.
+            own = np.array(self._ids(words.raw[words.start[i] : words.end[i]].tobytes().decode()), np.uint32)
+            start[i], size[i], known = len(known), len(own), np.concatenate([known, own])
         before = np.concatenate([[0], np.cumsum(size)])[words.first] + np.arange(len(words.first))
         ids = np.full(before[-1], end, np.uint32)
         place = np.ones(len(ids), bool)
         place[before[1:] - 1] = False
-        ids[place] = self.ids[spread(start, size)]
+        ids[place] = known[spread(start, size)]
         return ids, before
 
     def _learn(self, found: np.ndarray, words: Words, example: np.ndarray) -> None:
         if len(self.hashes) > MOST_WORDS:
             self.hashes, self.start, self.size, self.ids = self.hashes[:0], self.start[:0], self.size[:0], self.ids[:0]
+            self.letters, self.spelled = self.letters[:0], self.spelled[:, :0]
         at = np.searchsorted(self.hashes, found)
         new = self.hashes[np.minimum(at, len(self.hashes) - 1)] != found if len(self.hashes) else np.ones(len(found), bool)
         raw = words.raw.tobytes()
@@ -98,6 +111,10 @@ class Vocabulary:
         size = np.fromiter(map(len, encoded), np.int64, len(encoded))
         start = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(size.sum()))])
+        begin, length = words.start[example[new]], (words.end - words.start)[example[new]]
+        first = len(self.letters) + np.cumsum(length) - length
+        self.letters = np.concatenate([self.letters, words.raw[spread(begin, length)]])
+        self.spelled = np.insert(self.spelled, at[new], np.stack([first, first + length]), axis=1)
         self.hashes, self.start, self.size = (
             np.insert(old, at[new], add) for old, add in ((self.hashes, found[new]), (self.start, start), (self.size, size))
         )
@@ -131,3 +148,33 @@ def per_text(ids: np.ndarray, before: np.ndarray) -> Iterator[bytes]:
     """Each text's ids as little-endian unsigned 32-bit integers."""
     raw = ids.astype("<u4").tobytes()
     return (raw[4 * a : 4 * b] for a, b in zip(before[:-1].tolist(), before[1:].tolist(), strict=True))
+
+
+def encoded_ids(docs: DataFrame, end: int, tokenizer: str | None = None) -> DataFrame:
+    """(doc_id, n, ids) of each text of ``docs`` (doc_id, text), closed by ``end``.
+
+    ids holds n unsigned integers, little-endian, of two bytes where that is enough and else of
+    four (``unpacked``). Null texts count as empty.
+    """
+    definition = tokenizer_json(tokenizer)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text", 1 << 20):
+                ids, at = vocabulary(definition).encode(part.column("text"), end)
+                columns = [part.column("doc_id"), pa.array(np.diff(at)), pa.array(packed(ids, at), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "ids"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(releasing(encode), "doc_id long, n long, ids binary")
+
+
+def packed(ids: np.ndarray, before: np.ndarray) -> list[bytes]:
+    """Each text's ids in as few bytes as the largest of them all allows."""
+    kind, size = ("<u2", 2) if ids.max(initial=0) < 1 << 16 else ("<u4", 4)
+    raw, at = ids.astype(kind).tobytes(), (before * size).tolist()
+    return [raw[a:b] for a, b in zip(at, at[1:], strict=False)]
+
+
+def unpacked(raw: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(raw, "<u2" if len(raw) == 2 * n else "<u4")
