@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sweetledger.llm.components import components
 from sweetledger.llm.groups import whole_groups
-from sweetledger.llm.shared import stored, without
+from sweetledger.llm.shared import releasing, stored, without
 from sweetledger.llm.textarrays import LOWER, joined_by_space, pieces, split_words, text_bytes
 from sweetledger.operators.ordering import materialize
 
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42, row: str | N
                 yield pa.RecordBatch.from_arrays([*map(part.column, ids), pa.array(found.view(np.int64))], [*ids, "fingerprint"])
 
     columns = [F.col(column).cast("long").alias(name) for name, column in ids.items()]
-    return docs.select(*columns, F.col("text").cast("string")).mapInArrow(of, ", ".join(f"{name} long" for name in [*ids, "fingerprint"]))
+    return docs.select(*columns, F.col("text").cast("string")).mapInArrow(releasing(of), ", ".join(f"{name} long" for name in [*ids, "fingerprint"]))
 
 
 def fingerprint_texts(texts: pa.Array, shingle: int, seed: int) -> np.ndarray:
@@ -115,7 +115,7 @@ def near_links(prints: DataFrame, most_bits: int = 4, bands: int = 7) -> DataFra
             a, b = link_groups(key, found.view(np.uint64), node, most_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return met.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "a long, b long").distinct()
+    return met.repartition("key").sortWithinPartitions("key").mapInArrow(releasing(linked), "a long, b long").distinct()
 
 
 def link_groups(key: np.ndarray, prints: np.ndarray, node: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sweetledger.llm.shared import release_memory, releasing
 from sweetledger.llm.textarrays import (
     LOWER,
     Words,
@@ -277,7 +278,11 @@ def trained(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> ToxicityN
     def train(sampled: pa.Table) -> pa.Table:
         sampled = sampled.sort_by([(name, "ascending") for name in ("order", "doc_id", "text")]).combine_chunks()
         texts = sampled.column("text").combine_chunks()
-        return pa.table({"network": pa.array([pickle.dumps(fit(texts, sampled.column("toxic").to_numpy()))], pa.binary())})
+        network = fit(texts, sampled.column("toxic").to_numpy())
+        network.squares = {}  # scoring needs the weights alone
+        pickled = pickle.dumps(network)
+        release_memory()
+        return pa.table({"network": pa.array([pickled], pa.binary())})
 
     found = rows.groupBy(F.lit(1).alias("sample")).applyInArrow(train, "network binary").first()
     return pickle.loads(found.network) if found else fit(pa.array([], pa.string()), np.zeros(0))
@@ -297,7 +302,7 @@ def score(docs: DataFrame, network: ToxicityNetwork) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], [*part.schema.names, "score"])
 
     plain = docs.drop("score").withColumn("text", F.col("text").cast("string"))
-    return plain.mapInArrow(scored, T.StructType([*plain.schema.fields, T.StructField("score", T.DoubleType())]))
+    return plain.mapInArrow(releasing(scored), T.StructType([*plain.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
