@@ -5,14 +5,18 @@ count. A semi-Markov field then reads the words around what is left of digits an
 scores whole spans of up to a few words, by features such as the number of digits, and picks
 the boundaries and kinds that together score best, so it finds spans that the patterns miss,
 such as a phone number without its country code. It is trained on the patterns' own finds in a
-bounded sample of texts, without the features that merely restate a pattern.
+bounded sample of texts, without the features that merely restate a pattern. All of it takes
+time in proportion to a text's length.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -20,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+# What follows the first run of an address is optional here, and required of a find: a run that
+# leads nowhere is then passed over as a whole, not tried again from each of its characters.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?"),
+    "ip": re.compile(r"[0-9]++((\.[0-9]+)(\.[0-9]+)(\.[0-9]+))?"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -56,7 +62,7 @@ def pattern_spans(text: str) -> list[Span]:
     if _SIGN.search(text):
         for rank, (kind, pattern) in enumerate(PATTERNS.items()):
             if kind != "email" or "@" in text:
-                found += [(m.start(), rank, m.end()) for m in pattern.finditer(text) if _holds(kind, m[0])]
+                found += [(m.start(), rank, m.end()) for m in pattern.finditer(text) if (rank > 1 or m[1]) and _holds(kind, m[0])]
     return [(KINDS[rank], start, end) for start, rank, end in sorted(found)]
 
 
@@ -102,13 +108,26 @@ def regions(text: str, spans: list[Span], around: int = 2) -> list[Region]:
         if _SIGN.search(text, a, b):
             near += range(max(last + 1, i - around), min(len(words), i + around + 1))
             last = near[-1]
+    starts, ends = [s for _, s, _ in spans], list(accumulate((e for _, _, e in spans), max))  # the farthest end so far
     breaks = [i for i in range(len(near)) if i == 0 or near[i] != near[i - 1] + 1]
     for a, b in zip(breaks, [*breaks[1:], len(near)], strict=False):
         run = [words[i] for i in near[a:b]]
-        found.append(Region(text, run, [any(s < d and e > c for _, s, e in spans) for c, d in run]))
+        found.append(Region(text, run, [_touches(c, d, starts, ends) for c, d in run]))
     return found
 
 
+def _touches(start: int, end: int, starts: list[int], ends: list[int]) -> bool:
+    """Whether any span that starts before ``end`` ends after ``start``."""
+    before = bisect_left(starts, end)
+    return before > 0 and ends[before - 1] > start
+
+
+def _in_runs(region: Region, longest: int = 24) -> Iterator[Region]:
+    """The region in runs of few enough words to train on many of them together."""
+    for a in range(0, len(region.words), longest):
+        yield Region(region.text, region.words[a : a + longest], region.taken[a : a + longest])
+
+
 def _features(of: list[Region]) -> np.ndarray:
     """[region, first word, words - 1, feature]; spans that do not exist have zeros."""
     longest = max(len(r.words) for r in of)
@@ -219,16 +238,44 @@ class SemiMarkovField:
         return found
 
 
-def train(docs: DataFrame, sample: int = 2000) -> SemiMarkovField | None:
-    """Fit the field to patterns' finds in at most ``sample`` texts with digits or @ signs.
+def _without_country_codes(region: Region, spans: list[Span]) -> Iterator[tuple[Region, list[Span]]]:
+    """The region once more with its phone numbers as people write them at home, if it has any.
+
+    The patterns know no such numbers, so without these examples the field would not either.
+    """
+    codes = {start for kind, start, _ in spans if kind == "phone"}
+    words = [w for w in region.words if w[0] not in codes]
+    begins = {start: min((a for a, _ in words if a > start), default=end) for kind, start, end in spans if kind == "phone"}
+    local = [(kind, begins.get(start, start) if kind == "phone" else start, end) for kind, start, end in spans]
+    local = [s for s in local if s[1] < s[2]]
+    if codes and words and any(kind == "phone" for kind, *_ in local):
+        yield Region(region.text, words, [False] * len(words)), local
+
+
+def train(docs: DataFrame, sample: int = 2000, most_regions: int = 4000) -> SemiMarkovField | None:
+    """Fit the field to patterns' finds in about ``sample`` whole texts with digits or @ signs.
 
-    Of each text, at most 40 regions count. None if no text has any.
+    Of their regions, ``most_regions`` drawn at random count at most. One task gathers the
+    sample and trains; only the weights come back. None if no text has a digit or @ sign.
     """
-    signed = docs.filter(F.col("text").rlike("[0-9@]")).select(F.substring("text", 1, 20000).alias("text"))
-    texts = [r.text for r in signed.orderBy(F.xxhash64("text")).limit(sample).collect()]
-    known = [pattern_spans(t) for t in texts]
-    found = [(r, s) for t, s in zip(texts, known, strict=True) for r in regions(t, s)[:40] if len(r.words) <= 24]
-    return SemiMarkovField.trained([r for r, _ in found], [s for _, s in found]) if found else None
+    signed = docs.select(F.col("text").cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    fraction = min(1.0, sample / max(signed.count(), 1))
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for text in sorted(rows["text"]):
+            known = pattern_spans(text)
+            starts, ends = [s for _, s, _ in known], list(accumulate((e for _, _, e in known), max))
+            for region in (run for whole in regions(text, known) for run in _in_runs(whole)):
+                last = bisect_left(starts, region.words[-1][1])
+                inside = known[bisect_right(ends, region.words[0][0]) : last]
+                found += [(region, inside), *_without_country_codes(region, inside)]
+        chosen = np.random.default_rng(5).permutation(len(found))[:most_regions]
+        field = SemiMarkovField.trained([found[i][0] for i in chosen], [found[i][1] for i in chosen]) if found else None
+        return pd.DataFrame({"field": [pickle.dumps(field)]})
+
+    trained = signed.sample(fraction, seed=5).groupBy(F.lit(1).alias("sample")).applyInPandas(fit, "field binary").first()
+    return pickle.loads(trained.field) if trained else None
 
 
 def joined(spans: list[Span]) -> str:
