@@ -35,5 +35,6 @@ def unify_names(texts: DataFrame, column: str = "recipe") -> DataFrame:
     """
     used = texts.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("uses"))
     keyed = used.withColumn("_name", same_name(column))
-    best = keyed.groupBy("_name").agg(F.min(F.struct(-F.col("uses"), column)).alias("_best"))
-    return keyed.join(best, "_name").select(column, F.col(f"_best.{column}").alias("unified"), "uses")
+    best = keyed.groupBy(F.col("_name").alias("_shared")).agg(F.min(F.struct(-F.col("uses"), column)).alias("_best"))
+    # A plain equality would have Spark compose every text once more, to look for nulls.
+    return keyed.join(best, F.col("_name").eqNullSafe(F.col("_shared"))).select(column, F.col(f"_best.{column}").alias("unified"), "uses")

@@ -66,4 +66,8 @@ def test_no_job_evaluates_python_per_row(spark, folder, capsys, name, job):
     if name == "cost_per_recipe":
         pytest.skip("fails on the dirty test tables by design")
     plan = plan_of(job(spark, folder), capsys)
+    if name == "unify_recipe_names":  # Spark cannot compose accents; Python does, for each distinct text
+        calls = re.findall(r"EvalPython \(\d+\)\n\W*(\w+)", plan)
+        assert calls and set(calls) == {"HashAggregate"}
+        return
     assert "EvalPython" not in plan and "PythonUDF" not in plan
