@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweetledger.llm.shared import likely_members, shared_folder, stored, without
+from sweetledger.llm.shared import likely_members, shared_folder, stored, unused_name, without
 from sweetledger.operators.ordering import materialize
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -100,9 +100,10 @@ def _by_text(texts: DataFrame, digests: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns."""
-    numbered = stored(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
-    dropped = copy_groups(numbered, row="_row_no").filter("not kept").select(F.col("row").alias("_row_no"))
-    return without(numbered, "_row_no", stored(dropped, "dropped")).select(*docs.columns)
+    row = unused_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    dropped = copy_groups(numbered, row=row).filter("not kept").select(F.col("row").alias(row))
+    return without(numbered, row, stored(dropped, "dropped")).drop(row)
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source gets a share of the words by its weight, but at most a fixed number of times its
-own words; what it cannot use goes to the others. A document's expected number of copies is
-its source's target over its source's size. The whole part is taken for certain. The rest is
-an inclusion probability p, and documents are ranked by
+own words; what it cannot use goes to the others. Every document is taken as many whole times
+as its source's target holds its source. What the target still needs is a sample in which longer
+texts are likelier: each doubling of a text's size raises its inclusion probability p by a fixed
+factor, and p is scaled so that the expected words are those needed. Where p would reach 1 the
+document is taken for certain. The others are ranked by
 
     (u / (1 - u)) / (p / (1 - p))        with u a random number fixed by the document's id,
 
 the random odds over the inclusion odds. The documents ranked first are taken until their
 words fill what the source still needs, so the sample's size is fixed, not random. Ranks are
-found from sums over narrow bands of the ranking; only the band that holds the cut is sorted.
+found from sums over narrow bands of the ranking; only the band that holds the cut, some
+ten-thousandth of a source, is sorted.
 """
 
 from __future__ import annotations
@@ -17,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sweetledger.llm.shared import stored
+from sweetledger.llm.shared import stored, unused_name
 from sweetledger.operators.ordering import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
-BANDS = 512  # per unit of log odds; bounds the rows of a source's sums, however large it is
+BANDS = 4096  # per unit of log odds; bounds the rows of a source's sums, however large it is
 
 
 def word_count(text: Column) -> Column:
@@ -52,17 +55,52 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return levels.select("source", "source_size", target.alias("target"))
 
 
+def inclusion(classes: DataFrame, targets: DataFrame, per_doubling: float) -> DataFrame:
+    """(planned_source, planned_doublings, source_size, target, certain, odds, needed) from rows (source, doublings, words).
+
+    A class holds a source's texts of 2 ** doublings words up to twice as many. ``certain`` is
+    the number of copies that all its documents get, ``odds`` are those of one more, and
+    ``needed`` is the number of words that the source's sample has to add to the certain ones.
+    """
+    whole = F.floor(F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0)))
+    known = targets.select(F.col("source").alias("planned_source"), "source_size", "target", whole.alias("whole"))
+    planned = classes.join(known, F.col("source").eqNullSafe(F.col("planned_source"))).drop("source")
+    planned = planned.withColumn("weight", F.pow(F.lit(per_doubling), "doublings")).withColumn("rest", F.expr("target - whole * source_size"))
+    # Likeliest first. "level" is the scale of the weights if all classes before are certain.
+    source = Window.partitionBy("planned_source")
+    order = source.orderBy(F.desc("weight"), "doublings")
+    before, onward = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
+    left = F.col("rest") - F.coalesce(F.sum("words").over(before), F.lit(0))
+    planned = planned.withColumn("level", F.try_divide(left, F.sum(F.col("words") * F.col("weight")).over(onward)))
+    level = F.max(F.when(F.col("level") * F.col("weight") < 1, F.col("level"))).over(source)
+    chance = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(level * F.col("weight"), F.lit(1.0))))
+    planned = planned.withColumn("chance", F.when(F.col("rest") > 0, chance).otherwise(0.0))
+    sure = F.when(F.col("chance") == 1, F.col("words")).otherwise(0)
+    return planned.select(
+        "planned_source",
+        F.col("doublings").alias("planned_doublings"),
+        "source_size",
+        "target",
+        (F.col("whole") + F.floor("chance")).alias("certain"),
+        F.when(F.col("chance") < 1, F.col("chance") / (1 - F.col("chance"))).otherwise(0.0).alias("odds"),
+        (F.col("rest") - F.sum(sure).over(source)).alias("needed"),
+    )
+
+
 def mix(
     docs: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
     share: float = 1.0,
     most_copies: int = 3,
+    per_doubling: float = 1.1,
     seed: int = 1,
     row: str | None = None,
 ) -> DataFrame:
     """(doc_id, row, size, source_size, target, copies, taken) for each row of ``docs``.
 
-    ``docs`` has doc_id, text and source; ``row`` may name a column with a number for each row. size counts words and taken = copies * size. Null and empty texts have size 0 and are
+    ``docs`` has doc_id, text and source; ``row`` may name a column with a number for each row.
+    size counts words and taken = copies * size. A text twice as long as another is
+    ``per_doubling`` times as likely to be sampled. Null and empty texts have size 0 and are
     never sampled. Reruns take the same documents. Rows that are equal throughout count one by
     one. An empty table gives an empty result.
     """
@@ -73,14 +111,14 @@ def mix(
             F.col("doc_id").cast("long"), number.alias("row"), F.col("source").cast("string"), word_count(text).alias("size"), F.xxhash64(text).alias("tie")
         )
     )
-    targets = materialize(source_targets(sized, weights, share, most_copies))
-    rate = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
-    planned = targets.withColumn("whole", F.floor(rate)).withColumn("odds", (rate - F.floor(rate)) / (1 - rate + F.floor(rate)))
-    needed = F.col("target") - F.col("whole") * F.col("source_size")
+    sized = sized.withColumn("doublings", F.length(F.bin("size")) - 1)
+    classes = materialize(sized.groupBy("source", "doublings").agg(F.sum("size").alias("words")))
+    targets = source_targets(classes.withColumnRenamed("words", "size"), weights, share, most_copies)
+    planned = materialize(inclusion(classes, targets, per_doubling))
 
     random = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 12) + 0.5) / float(1 << 52)
-    planned = planned.withColumn("needed", needed).withColumnRenamed("source", "planned_source")
-    joined = sized.join(planned, F.col("source").eqNullSafe(F.col("planned_source"))).drop("planned_source")
+    of_class = F.col("source").eqNullSafe(F.col("planned_source")) & (F.col("doublings") == F.col("planned_doublings"))
+    joined = sized.join(planned, of_class).drop("planned_source", "planned_doublings", "doublings")
     ranked = joined.withColumn("rank", F.log(random / (1 - random)) - F.log("odds")).withColumn("band", F.floor(F.col("rank") * BANDS))
     sampled = (F.col("size") > 0) & (F.col("odds") > 0)
 
@@ -100,17 +138,18 @@ def mix(
     others = found.filter(~F.coalesce(within, F.lit(False)))
     below = sampled & (F.col("needed") > 0) & (F.col("cut_band").isNull() | (F.col("band") < F.col("cut_band")))
     others = others.withColumn("more", F.coalesce(below, F.lit(False)).cast("long"))
-    taken = others.unionByName(at_cut.drop("ahead")).withColumn("copies", F.col("whole") + F.col("more"))
+    taken = others.unionByName(at_cut.drop("ahead")).withColumn("copies", F.col("certain") + F.col("more"))
     return taken.select("doc_id", "row", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_rows(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them."""
-    numbered = stored(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
-    taken = mix(numbered, row="_row_no", **options).filter("copies > 0")
-    taken = taken.select(F.col("row").alias("_row_no"), F.col("copies").alias("_copies"))
-    repeated = numbered.join(taken, "_row_no").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    row, copies, copy = (unused_name(docs, name) for name in ("row", "copies", "copy"))
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    taken = mix(numbered, row=row, **options).filter("copies > 0")
+    taken = taken.select(F.col("row").alias(row), F.col("copies").cast("int").alias(copies))
+    repeated = numbered.join(taken, row).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return repeated.drop(row, copies, copy)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

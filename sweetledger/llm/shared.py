@@ -34,8 +34,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_likely(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
-    """Add ``_likely``: true where ``key`` is in ``members``, and for a few others.
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` between underscores, as many as it takes to differ from all columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    name = f"_{name}_"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_likely(df: DataFrame, key: str, members: DataFrame, name: str = "_likely") -> DataFrame:
+    """Add a column ``name``: true where ``key`` is in ``members``, and for a few others.
 
     No row is shuffled: the members' hashes become a bitmap of at most 8 MB, however many
     there are, which is sent to all tasks. With very many members more of the others count as
@@ -45,28 +54,29 @@ def with_likely(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     def place(column: Column) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
+    spot, bucket, bits = (unused_name(df, x) for x in ("at", "bucket", "bits"))
     at = members.filter(F.col(key).isNotNull()).select(place(F.col(key)).alias("at"))
-    bitmap = at.groupBy(F.bitmap_bucket_number("at").alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits")
-    )
-    marked = df.withColumn("_at", F.when(F.col(key).isNotNull(), place(F.col(key))))
-    bit = F.bitmap_bit_position("_at")
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    found = marked.join(F.broadcast(bitmap), F.bitmap_bucket_number("_at") == F.col("_bucket"), "left")
+    bitmap = at.groupBy(F.bitmap_bucket_number("at").alias(bucket)).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias(bits))
+    marked = df.withColumn(spot, F.when(F.col(key).isNotNull(), place(F.col(key))))
+    bit = F.bitmap_bit_position(spot)
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = marked.join(F.broadcast(bitmap), F.bitmap_bucket_number(spot) == F.col(bucket), "left")
     likely = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
-    return found.select(*df.columns, likely.alias("_likely"))
+    return found.withColumn(name, likely).drop(spot, bucket, bits)
 
 
 def likely_members(df: DataFrame, key: str, members: DataFrame) -> DataFrame:
     """The rows of ``df`` that ``with_likely`` marks."""
-    return with_likely(df, key, members).filter("_likely").drop("_likely")
+    name = unused_name(df, "likely")
+    return with_likely(df, key, members, name).filter(F.col(name)).drop(name)
 
 
 def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not in ``dropped``; only likely ones are shuffled."""
-    marked = with_likely(df, key, dropped)
-    checked = marked.filter("_likely").join(dropped.select(key).distinct(), key, "left_anti")
-    return marked.filter("not _likely").unionByName(checked).select(*df.columns)
+    name = unused_name(df, "likely")
+    marked = with_likely(df, key, dropped, name)
+    checked = marked.filter(F.col(name)).join(dropped.select(key).distinct(), key, "left_anti")
+    return marked.filter(~F.col(name)).unionByName(checked).drop(name)
 
 
 def releasing(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:

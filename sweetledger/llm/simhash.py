@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sweetledger.llm.components import components
 from sweetledger.llm.groups import whole_groups
-from sweetledger.llm.shared import releasing, stored, without
+from sweetledger.llm.shared import releasing, stored, unused_name, without
 from sweetledger.llm.textarrays import LOWER, joined_by_space, pieces, split_words, text_bytes
 from sweetledger.operators.ordering import materialize
 
@@ -177,14 +177,15 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int =
 
     Different texts may share a doc_id; each is judged by itself. Rows without a doc_id stay.
     """
-    numbered = stored(docs.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
-    prints = materialize(fingerprints(numbered, shingle, row="_row_no").filter("doc_id is not null"))
+    row = unused_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    prints = materialize(fingerprints(numbered, shingle, row=row).filter("doc_id is not null"))
     first = F.min(F.struct("doc_id", "row")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")))
     found = components(near_links(distinct, most_bits))
     groups = distinct.join(found, "node", "left").groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("first").alias("first"))
-    dropped = prints.join(groups.select("first.row"), "row", "left_anti").select(F.col("row").alias("_row_no"))
-    return without(numbered, "_row_no", stored(dropped, "near")).select(*docs.columns)
+    dropped = prints.join(groups.select("first.row"), "row", "left_anti").select(F.col("row").alias(row))
+    return without(numbered, row, stored(dropped, "near")).drop(row)
 
 
 def document_fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:

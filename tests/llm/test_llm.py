@@ -120,6 +120,36 @@ def test_mix_meets_targets_and_reruns_agree(docs, spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_longer_texts_are_sampled_as_often_as_their_odds_say(spark):
+    text = {4: "a b c d", 64: "a b c d " * 16}
+    rows = [(i, text[64 if i % 8 == 0 else 4], "s0" if i < 16000 else "s1") for i in range(32000)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1.0, 3.0), per_doubling=1.2)
+    copies = found.groupBy((F.col("target") > F.col("source_size")).alias("grows"), "size").agg(F.avg("copies").alias("copies"))
+    share = {(r.grows, r["size"]): r.copies for r in copies.collect()}
+    # s0 keeps half of its words, s1 gets one and a half times its own.
+    scale = 0.5 * (7 * 4 + 64) / (7 * 4 + 64 * 1.2**4)
+    for grows in (False, True):
+        assert share[grows, 4] - grows == pytest.approx(scale, abs=0.02)
+        assert share[grows, 64] - grows == pytest.approx(scale * 1.2**4, abs=0.03)
+
+
+def test_sure_texts_leave_the_sample_to_the_others(spark):
+    rows = [(i, "a " * (1024 if i % 512 == 0 else 1), "s") for i in range(8192)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix(docs, share=0.9, per_doubling=2.0).collect()
+    assert all(r.copies == 1 for r in found if r["size"] == 1024)
+    assert sum(r.taken for r in found) == pytest.approx(found[0].target, abs=1)
+
+
+def test_stages_keep_columns_whatever_their_names(spark):
+    own = ["_row_", "_row_no", "_LIKELY_", "_at_", "_bits_", "_bucket_", "_copies_", "_copy_", "_likely", "a.b"]
+    rows = [(i, f"text number {i} of {'these those all'.split()[i % 3]}", "s", *[f"own {i}"] * len(own)) for i in (1, 2, 3)]
+    docs = spark.createDataFrame([*rows, (0, rows[0][1], *rows[0][2:])], ["doc_id", "text", "source", *own])
+    for kept in (exact.without_copies(docs), simhash.without_near_duplicates(docs, most_bits=0), mixing.mixed_rows(docs)):
+        assert kept.columns == docs.columns
+        assert all(set(r[3:]) == {r[3]} and r[3].startswith("own") for r in kept.collect())
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
