@@ -94,6 +94,36 @@ def test_repeated_passages_match_brute_force(filed):
     assert sorted((r.n_words, r.n_removed, r.text) for r in found) == sorted(expected)
 
 
+def test_repeated_passages_in_many_ranges(filed, monkeypatch):
+    expected = sorted(map(tuple, repeats.without_repeats(filed).collect()))
+    for name, value in {"TEXT_PER_RANGE": 1500, "PASSAGES_PER_RANGE": 400, "FAN": 3}.items():
+        monkeypatch.setattr(repeats, name, value)
+    assert repeats.Ranges.at_least(10) == repeats.Ranges(3, 3)
+    assert sorted(map(tuple, repeats.without_repeats(filed).collect())) == expected
+
+
+def test_blobs_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FAN", 4)
+    rng, none = np.random.default_rng(2), (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32))
+    for parts in (16, 64):
+        ranges, rows = repeats.Ranges.at_least(parts), []
+        for i in range(16 * parts):
+            rows += ranges.split(1, 0, i, np.sort(rng.integers(0, 2**64, 100, np.uint64)), none, np.uint32)
+        further = repeats._split_further(spark.createDataFrame(rows, repeats.SENT), ranges, np.uint32)
+        sent = further.agg(F.count(F.lit(1)), F.sum(F.octet_length("probes")), F.countDistinct("part")).first()
+        assert len(rows) <= 4 * 16 * parts and sent[0] <= 4 * 4 * parts
+        assert (sent[1], sent[2]) == (16 * parts * 100 * 4, parts)
+
+
+def test_passages_with_other_long_words_stay(spark):
+    # Two made-up words of 2,048 letters, built so that sums of powers cannot tell them apart.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = [(i, " ".join([*WORDS[:20], word, *WORDS[20:40]])) for i, word in enumerate([one, other])]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.n_removed for r in found.collect()} == {0}
+
+
 def test_repeated_passages_survive_another_split_of_the_files(filed, spark):
     expected = sorted(map(tuple, repeats.without_repeats(filed).collect()))
     setting = "spark.sql.files.minPartitionNum"
