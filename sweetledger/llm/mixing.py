@@ -11,8 +11,8 @@ document is taken for certain. The others are ranked by
 
 the random odds over the inclusion odds. The documents ranked first are taken until their
 words fill what the source still needs, so the sample's size is fixed, not random. Ranks are
-found from sums over narrow bands of the ranking; only the band that holds the cut, some
-ten-thousandth of a source, is sorted.
+found from sums over narrow bands of the ranking; only the band that holds the cut, about a
+two-thousandth of a source, is sorted.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from sweetledger.llm.shared import stored, unused_name
 from sweetledger.operators.ordering import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
-BANDS = 4096  # per unit of log odds; bounds the rows of a source's sums, however large it is
+BANDS = 512  # per unit of log odds; bounds the rows of a source's sums, however large it is
 
 
 def word_count(text: Column) -> Column:
