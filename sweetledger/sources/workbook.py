@@ -52,12 +52,16 @@ PARTITIONING: dict[str, tuple[str, str]] = {
 
 def write_partitioned_tab(df: DataFrame, path: str, name: str) -> str:
     """Store tab ``name`` partitioned as in ``PARTITIONING``, rows sorted by position
-    inside each partition so Parquet statistics make range filters skip row groups."""
+    inside each file so Parquet statistics make range filters skip row groups.
+
+    Tasks take ranges of partition and position, so a month with a large share of all rows
+    is written by several tasks, each to a file of its own.
+    """
     column, expression = PARTITIONING[name]
     (
         df.withColumn(column, F.expr(expression))
-        .repartition(column)
-        .sortWithinPartitions(*POSITION[name])
+        .repartitionByRange(column, *POSITION[name])
+        .sortWithinPartitions(column, *POSITION[name])
         .write.mode("errorifexists")
         .partitionBy(column)
         .parquet(path)
