@@ -94,7 +94,7 @@ class KeyedTable:
 
         ``current`` holds the stored rows of those buckets (None if there are none) and
         ``combine`` returns every row those buckets must hold afterwards. ``updates`` is read
-        twice, for its keys and for its rows: persist it if it is costly to compute.
+        more than once, for its keys and for its rows: persist it if it is costly to compute.
 
         With ``source`` and ``batch`` the merge is noted in the version that it publishes, and
         nothing happens if that was the source's last batch already.
@@ -108,9 +108,11 @@ class KeyedTable:
                 return
             folder = f"data/{uuid4().hex}"
             if touched:
-                result = combine(self._read(base, touched), updates).withColumn(BUCKET, self._bucket_of(base))
-                # Spark sizes the writing tasks by the rows; a large bucket is split over several.
-                result.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+                result = combine(self._read(base, touched), updates)
+                if BUCKET not in result.columns:
+                    # Spark sizes the writing tasks by the rows; a large bucket is split over several.
+                    result = result.withColumn(BUCKET, self._bucket_of(base)).hint("rebalance", F.col(BUCKET))
+                result.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
             last = base.last if batch is None else {**base.last, source: batch}
             folders = {**base.folders, **{str(b): folder for b in touched}}
             if self._publish(Version(base.number + 1, base.buckets, folders, last, source, batch)):
@@ -124,17 +126,27 @@ class KeyedTable:
         updates whose rows for a key are identical or already reduced).
         """
 
+        def newest(current: DataFrame | None, new: DataFrame) -> DataFrame:
+            """One row per key, the update's where it has one. Each row is shuffled once: to the
+            task that compares the rows of its key and then writes that part of the bucket."""
+            rows = new.select(F.struct(*new.columns).alias("row"), F.lit(True).alias("new"))
+            if current is not None:
+                rows = rows.unionByName(current.select(F.struct(*new.columns).alias("row"), F.lit(False).alias("new")))
+            key = [F.col("row")[k] for k in self.key]
+            placed = rows.withColumn(BUCKET, self._bucket_of(self._seen, key)).repartitionByRange(BUCKET, *key)
+            one = placed.groupBy(BUCKET, *key).agg(F.max_by("row", "new").alias("row"))
+            return one.select("row.*", BUCKET)
+
         def replace(current: DataFrame | None, new: DataFrame) -> DataFrame:
-            new = new.dropDuplicates(self.key) if dedupe else new
             if current is None:
                 return new
             kept = current.join(new.select(*self.key), self.key, "left_anti")
             return kept.select(*new.columns).unionByName(new)
 
-        self.merge(updates, replace)
+        self.merge(updates, newest if dedupe else replace)
 
-    def _bucket_of(self, version: Version) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(version.buckets)).cast("int")
+    def _bucket_of(self, version: Version, key: Sequence[Column] | None = None) -> Column:
+        return F.pmod(F.xxhash64(*(key or [F.col(k) for k in self.key])), F.lit(version.buckets)).cast("int")
 
     def _read(self, version: Version, buckets: Iterable[int]) -> DataFrame | None:
         folders = [f"{self.path}/{version.folders[str(b)]}/{BUCKET}={b}" for b in buckets if str(b) in version.folders]

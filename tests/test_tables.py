@@ -68,3 +68,30 @@ def test_an_empty_batch_is_noted_too(spark, tmp_path):
     spark.createDataFrame([], LINES).write.parquet(path)
     assert refresh_recipe_cost_table(spark, [path], table).count() == 0
     assert KeyedTable(spark, table, ["recipe"]).applied("files", [path, "other"]) == {path}
+
+
+def test_an_upsert_shuffles_each_row_once(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=2)
+    table.upsert(spark.createDataFrame([(1, "old")], ROWS))
+    plans, merge = [], KeyedTable.merge
+
+    def watched(self, updates, combine, *batch):
+        def planned(current, new):
+            result = combine(current, new)
+            assert "_bucket" in result.columns  # placed already: nothing is shuffled again to be written
+            plans.append(result._jdf.queryExecution().executedPlan().toString())
+            return result
+
+        merge(self, updates, planned, *batch)
+
+    monkeypatch.setattr(KeyedTable, "merge", watched)
+    table.upsert(spark.createDataFrame([(1, "new"), (1, "new"), (2, "new")], ROWS))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert rows_of(table) == [(1, "new"), (2, "new")]
+
+
+def test_a_null_key_is_replaced_like_any_other(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=2)
+    for value in ("old", "new"):
+        table.upsert(spark.createDataFrame([(None, value), (1, value)], ROWS))
+    assert sorted(r["v"] for r in table.read().collect()) == ["new", "new"]
