@@ -9,10 +9,18 @@ written to the shared folder before the next one reads it, so a stop costs one s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sweetledger.llm import exact, mixing, packing, simhash, toxicity
-from sweetledger.llm.shared import stored
+from sweetledger.llm.shared import stored, unused_name, with_file_row
+
+
+def by_file_row(work: Callable[..., DataFrame], docs: DataFrame, **options) -> DataFrame:
+    """``work`` on ``docs`` numbered by their place in the files, so that it stores no copy of the texts."""
+    row = unused_name(docs, "row")
+    return work(with_file_row(docs, row), row=row, **options).drop(row)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -20,15 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return exact.without_copies(docs)
+    return by_file_row(exact.without_copies, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return simhash.without_near_duplicates(docs, shingle=4, most_bits=4)
+    return by_file_row(simhash.without_near_duplicates, docs, shingle=4, most_bits=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return mixing.mixed_rows(docs)
+    return by_file_row(mixing.mixed_rows, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -98,12 +98,17 @@ def _by_text(texts: DataFrame, digests: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("digest", "text").agg(keeper, F.count(F.lit(1)).alias("group_size")), ["digest", "text"]).drop("text")
 
 
-def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with their own columns."""
-    row = unused_name(docs, "row")
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    dropped = copy_groups(numbered, row=row).filter("not kept").select(F.col("row").alias(row))
-    return without(numbered, row, stored(dropped, "dropped")).drop(row)
+def without_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that stay, with their own columns.
+
+    ``row`` may name a column with a lasting number for each row; without it, a numbered copy
+    of ``docs`` is stored.
+    """
+    if row is None:
+        row = unused_name(docs, "row")
+        return without_copies(stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row).drop(row)
+    dropped = copy_groups(docs, row=row).filter("not kept").select(F.col("row").alias(row))
+    return without(docs, row, stored(dropped, "dropped"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -142,14 +142,20 @@ def mix(
     return taken.select("doc_id", "row", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
-def mixed_rows(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it takes them."""
-    row, copies, copy = (unused_name(docs, name) for name in ("row", "copies", "copy"))
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    taken = mix(numbered, row=row, **options).filter("copies > 0")
+def mixed_rows(docs: DataFrame, row: str | None = None, **options) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes them.
+
+    ``row`` may name a column with a lasting number for each row; without it, a numbered copy
+    of ``docs`` is stored.
+    """
+    if row is None:
+        row = unused_name(docs, "row")
+        return mixed_rows(stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row, **options).drop(row)
+    copies, copy = unused_name(docs, "copies"), unused_name(docs, "copy")
+    taken = mix(docs, row=row, **options).filter("copies > 0")
     taken = taken.select(F.col("row").alias(row), F.col("copies").cast("int").alias(copies))
-    repeated = numbered.join(taken, row).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
-    return repeated.drop(row, copies, copy)
+    repeated = docs.join(taken, row).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return repeated.drop(copies, copy)
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:

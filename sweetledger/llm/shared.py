@@ -34,6 +34,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_file_row(table: DataFrame, name: str) -> DataFrame:
+    """Add a column ``name``: a number that no other row has, and that each pass finds again.
+
+    It is made of the row's file and place there, so no numbered copy of the table has to be
+    stored. ``table`` has to be read from Parquet files; it may be filtered, but not joined.
+    """
+    path, file = unused_name(table, "path"), unused_name(table, "file")
+    place = table.metadataColumn("_metadata")
+    paths = sorted(p for (p,) in table.select(place["file_path"]).distinct().collect())
+    files = table.sparkSession.createDataFrame(list(zip(paths, range(len(paths)), strict=True)), f"{path} string, {file} long")
+    placed = table.select("*", place["file_path"].alias(path), place["row_index"].alias(name))
+    return placed.join(F.broadcast(files), path).withColumn(name, F.shiftleft(file, 40) + F.col(name)).drop(path, file)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name`` between underscores, as many as it takes to differ from all columns of ``df``."""
     taken = {column.lower() for column in df.columns}

@@ -172,20 +172,24 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, seed:
     return prints.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, row: str | None = None) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, one with the smallest doc_id.
 
     Different texts may share a doc_id; each is judged by itself. Rows without a doc_id stay.
+    ``row`` may name a column with a lasting number for each row; without it, a numbered copy
+    of ``docs`` is stored.
     """
-    row = unused_name(docs, "row")
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    prints = materialize(fingerprints(numbered, shingle, row=row).filter("doc_id is not null"))
+    if row is None:
+        row = unused_name(docs, "row")
+        numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+        return without_near_duplicates(numbered, shingle, most_bits, row).drop(row)
+    prints = materialize(fingerprints(docs, shingle, row=row).filter("doc_id is not null"))
     first = F.min(F.struct("doc_id", "row")).alias("first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first).withColumn("node", F.col("fingerprint")))
     found = components(near_links(distinct, most_bits))
     groups = distinct.join(found, "node", "left").groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("first").alias("first"))
     dropped = prints.join(groups.select("first.row"), "row", "left_anti").select(F.col("row").alias(row))
-    return without(numbered, row, stored(dropped, "near")).drop(row)
+    return without(docs, row, stored(dropped, "near"))
 
 
 def document_fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import corpus_pipeline
+import pyarrow.dataset
 import pytest
 
+from sweetledger.llm.shared import with_file_row
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Made-up abusive words, so that toxic texts can be told apart.
 ABUSE = ["grobnik", "vleerk", "shtumpf", "krazzle"]
@@ -55,6 +59,29 @@ def test_each_stage_takes_effect(spark, corpus):
         assert at == 4096 or number == max(by_sequence)
 
 
+def test_texts_are_stored_once_for_each_stage(spark, corpus):
+    shared = Path((spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")).removeprefix("file:"))
+    before = set(shared.iterdir())
+    corpus_pipeline.run(spark, corpus[0])
+    written = [path for path in set(shared.iterdir()) - before if [*path.glob("*.parquet")]]
+    with_text = [path.name for path in written if "text" in pyarrow.dataset.dataset([*map(str, path.glob("*.parquet"))]).schema.names]
+    assert len(with_text) == len(corpus_pipeline.STAGES) - 1, with_text
+
+
+def test_file_rows_are_unique_and_lasting(spark, tmp_path):
+    path = f"{tmp_path}/a b%20c"  # a name that URLs write otherwise
+    spark.range(1000).selectExpr("id", "id % 2 as half", "id as `a.b`").repartition(5).write.partitionBy("half").parquet(path)
+    table = spark.read.parquet(path).filter("id >= 10")
+    numbered = with_file_row(table, "row")
+    assert numbered.columns == [*table.columns, "row"]
+    found = {r.id: r.row for r in numbered.collect()}
+    assert len(found) == len(set(found.values())) == 990
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    again = with_file_row(small_splits.read.parquet(path), "row").filter("id >= 10")
+    assert {r.id: r.row for r in again.collect()} == found
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality long, toxic long").write.parquet(f"{tmp_path}/labels.parquet")
