@@ -16,6 +16,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+HASHED_AT_ONCE = 1 << 20
 
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -130,9 +131,16 @@ def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base:
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    found = _range_hashes(_BYTE_VALUES[words.raw], words.start, words.end, _BYTE_BASE)
-    return mix(found + (words.end - words.start).astype(np.uint64))
+    """A 64-bit hash of each word's bytes; the words are in the order of their places."""
+    found = np.empty(len(words.start), np.uint64)
+    # Every byte takes several 64-bit numbers on the way, so long input is hashed part by part.
+    edges = np.searchsorted(words.start, np.arange(0, len(words.raw) + HASHED_AT_ONCE, HASHED_AT_ONCE)).tolist()
+    for a, b in zip(edges, edges[1:], strict=False):
+        if a < b:
+            start, end = words.start[a:b], words.end[a:b]
+            values = _BYTE_VALUES[words.raw[start[0] : end[-1]]]
+            found[a:b] = mix(_range_hashes(values, start - start[0], end - start[0], _BYTE_BASE) + (end - start).astype(np.uint64))
+    return found
 
 
 def window_hashes(hashes: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:

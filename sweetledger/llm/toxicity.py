@@ -40,6 +40,7 @@ WINDOW, STRIDE = 40, 30
 HIDDEN, WIDTH = 8, 4
 ROWS = 1 << 17
 TEXTS_AT_ONCE = 128
+WORDS_AT_ONCE = 1 << 14
 THRESHOLD = 0.7
 
 
@@ -64,7 +65,17 @@ def word_rows(texts: pa.Array) -> WordRows:
     which = np.empty(len(order), np.int64)
     which[order] = np.cumsum(fresh) - 1
     one = order[fresh]
-    kept = joined_by_space(Words(words.raw, words.start[one], words.end[one], np.array([0, len(one)])))
+    row = (hashes[one] >> np.uint64(20)).astype(np.int64) % ROWS
+    del hashes, order, fresh
+    # N-grams take many times the words' own memory on the way, so few words are cut at once.
+    parts = [gram_rows(words, one[a : a + WORDS_AT_ONCE]) for a in range(0, max(len(one), 1), WORDS_AT_ONCE)]
+    grams, many = (np.concatenate(part) for part in zip(*parts, strict=True))
+    return WordRows(row, grams, many, which, words.first)
+
+
+def gram_rows(words: Words, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the n-grams of ``some`` of the words, end to end, and how many each word has."""
+    kept = joined_by_space(Words(words.raw, words.start[some], words.end[some], np.array([0, len(some)])))
     data = np.concatenate([[32], kept.raw, [32, 32]]).astype(np.uint64)
     threes = data[:-2] | data[1:-1] << np.uint64(8) | data[2:] << np.uint64(16)
     fours = np.append(threes[:-1] | data[3:] << np.uint64(24), np.uint64(0))
@@ -74,9 +85,7 @@ def word_rows(texts: pa.Array) -> WordRows:
     of_four = np.repeat(np.arange(len(spans)) % 2 == 1, spans)
     places = spread(values, spans)
     grams = mix(np.where(of_four, fours[places], threes[places]) + np.uint64(1))
-    return WordRows(
-        (hashes[one] >> np.uint64(20)).astype(np.int64) % ROWS, grams.astype(np.int64) % ROWS, spans.reshape(-1, 2).sum(axis=1), which, words.first
-    )
+    return grams.astype(np.int64) % ROWS, spans.reshape(-1, 2).sum(axis=1)
 
 
 def window_words(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sweetledger.llm import caps, exact, mixing, packing, private, rans, repeats, simhash, tokenfile, toxicity, urls
+from sweetledger.llm import caps, exact, mixing, packing, private, rans, repeats, simhash, textarrays, tokenfile, toxicity, urls
 
 SCHEMA = "doc_id long, text string, source string, row_count int, likely string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -180,6 +181,25 @@ def test_stages_keep_columns_whatever_their_names(spark):
         assert all(set(r[3:]) == {r[3]} and r[3].startswith("own") for r in kept.collect())
 
 
+def test_parts_of_the_input_do_not_change_words_and_grams(monkeypatch):
+    texts = pa.array([*TEXTS, "é" * 50, "end"])
+    whole = toxicity.word_rows(texts)
+    monkeypatch.setattr(textarrays, "HASHED_AT_ONCE", 7)
+    monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", 3)
+    parts = toxicity.word_rows(texts)
+    for name in ("word", "grams", "many", "which", "first"):
+        assert getattr(parts, name).tolist() == getattr(whole, name).tolist()
+
+
+def test_word_rows_take_bounded_memory():
+    texts = pa.array([" ".join(f"word{i * 7919 % 300_000}" for i in range(a, a + 10_000)) for a in range(0, 1_000_000, 10_000)])
+    tracemalloc.start()
+    toxicity.word_rows(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * texts.nbytes
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
